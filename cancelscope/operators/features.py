@@ -202,3 +202,10 @@ def rough_impute(
     return out.withColumns(
         {c: F.coalesce(F.col(c), F.lit(m)) for c, m in modes.items() if m is not None}
     )
+
+
+def imputed_feed_lines(feed: DataFrame) -> DataFrame:
+    """Every feed line, repeats kept, with label, filled categories and imputed numbers."""
+    base = modelling_base(feed)
+    medians = column_medians(base, NUMERIC_COLUMNS)
+    return impute_with(base, medians)

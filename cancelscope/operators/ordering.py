@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 256
@@ -123,22 +124,24 @@ def prefix_sums(
     return out.drop("_bucket", *[f"_off_{c}" for c in sum_cols])
 
 
-def order_statistics(
-    df: DataFrame,
+def value_counts(df: DataFrame, groups: list[str], value: str) -> DataFrame:
+    """(groups..., _v, _c): multiplicity of each non-NULL value per group."""
+    vals = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).alias("_v"))
+    return vals.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"))
+
+
+def order_statistics_from_counts(
+    counts: DataFrame,
     groups: list[str],
-    value: str,
     ranks: DataFrame,
     n_buckets: int = DEFAULT_BUCKETS,
-) -> DataFrame:
-    """Exact order statistics: the ``rank``-th smallest non-NULL ``value`` per group.
+) -> list:
+    """Order statistics from a value-count table; returns rows (groups..., rank, value).
 
-    ``ranks`` has the group columns and a 1-based bigint ``rank``.  Returns the
-    group columns, ``rank`` and ``value``.  Only buckets that hold a wanted
-    rank are sorted, each on its own task.
+    The result has one row per wanted rank, so it is collected.  ``counts``
+    should be persisted by the caller: it is read three times.
     """
-    vals = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).alias("_v"))
-    counts = vals.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    splits = value_splits(vals, "_v", n_buckets)
+    splits = value_splits(counts, "_v", n_buckets)
     b = with_value_bucket(counts, "_v", splits)
     keyed_groups = groups if groups else ["_all"]
     if not groups:
@@ -147,7 +150,10 @@ def order_statistics(
     offsets = _bucket_offsets(b, keyed_groups, "_bucket", {"n": F.sum("_c")})
     target = (
         ranks.join(offsets, on=keyed_groups)
-        .where((F.col("rank") > F.col("_off_n")) & (F.col("rank") <= F.col("_off_n") + F.col("_tot_n")))
+        .where(
+            (F.col("rank") > F.col("_off_n"))
+            & (F.col("rank") <= F.col("_off_n") + F.col("_tot_n"))
+        )
         .select(*keyed_groups, "_bucket", "rank", "_off_n")
     )
     wanted = F.broadcast(target.select(*keyed_groups, "_bucket").distinct())
@@ -161,14 +167,35 @@ def order_statistics(
         (F.col("rank") > F.col("_off_n") + F.col("_lo"))
         & (F.col("rank") <= F.col("_off_n") + F.col("_hi"))
     )
-    return hit.select(*groups, F.col("rank").cast("bigint").alias("rank"), F.col("_v").alias("value"))
+    return hit.select(
+        *groups, F.col("rank").cast("bigint").alias("rank"), F.col("_v").alias("value")
+    ).collect()
+
 
+def order_statistics(
+    df: DataFrame,
+    groups: list[str],
+    value: str,
+    ranks: DataFrame,
+    n_buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """Exact order statistics: the ``rank``-th smallest non-NULL ``value`` per group.
 
-def group_counts(df: DataFrame, groups: list[str], value: str) -> DataFrame:
-    """Non-NULL value count per group (all rows when there are no groups)."""
-    if groups:
-        return df.groupBy(*groups).agg(F.count(value).alias("n"))
-    return df.agg(F.count(value).alias("n"))
+    ``ranks`` has the group columns and a 1-based bigint ``rank``.  Returns a
+    small frame of the group columns, ``rank`` and ``value``.  Values are
+    counted once (map-side combined), and only buckets that hold a wanted
+    rank are sorted, each on its own task.
+    """
+    counts = value_counts(df, groups, value).persist()
+    try:
+        rows = order_statistics_from_counts(counts, groups, ranks, n_buckets)
+    finally:
+        counts.unpersist()
+    schema = [f for f in df.select(*groups, value).schema.fields]
+    out_schema = StructType(
+        [*schema[: len(groups)], StructField("rank", LongType()), StructField("value", schema[-1].dataType)]
+    )
+    return df.sparkSession.createDataFrame(rows, out_schema)
 
 
 def exact_quantiles(
@@ -180,26 +207,40 @@ def exact_quantiles(
 ) -> DataFrame:
     """Linear-interpolation quantiles (h = (n - 1) p + 1) per group, exactly.
 
-    Returns the group columns, ``p``, ``value`` and ``n``.  Needs the two
-    order statistics around each h, found with :func:`order_statistics`.
+    Returns a small frame of the group columns, ``p``, ``value`` (double) and
+    ``n``.  The data is scanned once into a persisted value-count table.
     """
-    counts = group_counts(df, groups, value).where(F.col("n") > 0)
-    p_arr = F.array(*[F.lit(float(p)) for p in probs])
-    wanted = counts.select(*groups, "n", F.explode(p_arr).alias("p")).withColumn(
-        "h", (F.col("n") - 1).cast("double") * F.col("p") + F.lit(1.0)
-    ).withColumn("j", F.floor("h").cast("bigint"))
-    ranks = wanted.select(*groups, F.col("j").alias("rank")).unionByName(
-        wanted.select(*groups, F.least(F.col("j") + 1, F.col("n")).alias("rank"))
-    ).distinct()
-    stats = order_statistics(df, groups, value, ranks, n_buckets)
-    lo = stats.select(*groups, F.col("rank").alias("j"), F.col("value").alias("x_lo"))
-    hi = stats.select(*groups, (F.col("rank") - 1).alias("j"), F.col("value").alias("x_hi"))
-    out = wanted.join(lo, on=[*groups, "j"]).join(hi, on=[*groups, "j"], how="left")
-    f = F.col("h") - F.col("j")
-    x_hi = F.coalesce(F.col("x_hi"), F.col("x_lo"))
-    return out.select(
-        *groups,
-        "p",
-        (F.col("x_lo") + f * (x_hi - F.col("x_lo"))).cast("double").alias("value"),
-        F.col("n").cast("bigint").alias("n"),
+    counts = value_counts(df, groups, value).persist()
+    try:
+        sizes = (counts.groupBy(*groups) if groups else counts.groupBy()).agg(
+            F.sum("_c").alias("n")
+        ).where(F.col("n") > 0)
+        p_arr = F.array(*[F.lit(float(p)) for p in probs])
+        wanted = sizes.select(*groups, "n", F.explode(p_arr).alias("p")).withColumn(
+            "h", (F.col("n") - 1).cast("double") * F.col("p") + F.lit(1.0)
+        ).withColumn("j", F.floor("h").cast("bigint"))
+        ranks = wanted.select(*groups, F.col("j").alias("rank")).unionByName(
+            wanted.select(*groups, F.least(F.col("j") + 1, F.col("n")).alias("rank"))
+        ).distinct()
+        stats = order_statistics_from_counts(counts, groups, ranks, n_buckets)
+        want_rows = wanted.collect()
+    finally:
+        counts.unpersist()
+    found = {(tuple(r[g] for g in groups), r["rank"]): float(r["value"]) for r in stats}
+    out = []
+    for r in want_rows:
+        key = tuple(r[g] for g in groups)
+        j, n, h = r["j"], r["n"], r["h"]
+        lo = found[(key, j)]
+        hi = found.get((key, min(j + 1, n)), lo)
+        out.append((*key, float(r["p"]), lo + (h - j) * (hi - lo), int(n)))
+    group_fields = [f for f in df.select(*groups).schema.fields] if groups else []
+    schema = StructType(
+        [
+            *group_fields,
+            StructField("p", DoubleType()),
+            StructField("value", DoubleType()),
+            StructField("n", LongType()),
+        ]
     )
+    return df.sparkSession.createDataFrame(out, schema)
