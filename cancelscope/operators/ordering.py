@@ -22,6 +22,10 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 256
+# Up to this many distinct (group, value) pairs, exact quantiles come from one
+# weighted ``percentile`` aggregate over the value counts; the bucketed
+# order statistics take over beyond it, so no task holds an unbounded map.
+SMALL_DISTINCT = 2_000_000
 
 
 def value_splits(df: DataFrame, value: str, n_buckets: int = DEFAULT_BUCKETS) -> list[float]:
@@ -212,7 +216,19 @@ def exact_quantiles(
     """
     counts = value_counts(df, groups, value).persist()
     try:
-        sizes = (counts.groupBy(*groups) if groups else counts.groupBy()).agg(
+        grouped = counts.groupBy(*groups) if groups else counts.groupBy()
+        if counts.count() <= SMALL_DISTINCT:
+            quick = grouped.agg(
+                F.percentile("_v", [float(p) for p in probs], F.col("_c")).alias("_q"),
+                F.sum("_c").alias("n"),
+            ).collect()
+            rows = [
+                (*[r[g] for g in groups], float(p), float(v), int(r["n"]))
+                for r in quick
+                for p, v in zip(probs, r["_q"])
+            ]
+            return _quantile_frame(df, groups, rows)
+        sizes = grouped.agg(
             F.sum("_c").alias("n")
         ).where(F.col("n") > 0)
         p_arr = F.array(*[F.lit(float(p)) for p in probs])
@@ -234,6 +250,10 @@ def exact_quantiles(
         lo = found[(key, j)]
         hi = found.get((key, min(j + 1, n)), lo)
         out.append((*key, float(r["p"]), lo + (h - j) * (hi - lo), int(n)))
+    return _quantile_frame(df, groups, out)
+
+
+def _quantile_frame(df: DataFrame, groups: list[str], out: list) -> DataFrame:
     group_fields = [f for f in df.select(*groups).schema.fields] if groups else []
     schema = StructType(
         [
