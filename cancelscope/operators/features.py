@@ -8,7 +8,7 @@ column median.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cancelscope.functions.casts import strict_bigint, strict_double
@@ -178,16 +178,24 @@ def model_feature_table(feed: DataFrame) -> DataFrame:
     )
 
 
-def most_frequent_level(df: DataFrame, col: str) -> str | None:
-    """The commonest non-NULL value of ``col``; ties go to the alphabetically first."""
-    row = (
-        df.where(F.col(col).isNotNull())
-        .groupBy(col)
-        .count()
-        .orderBy(F.desc("count"), F.asc(col))
-        .first()
-    )
-    return None if row is None else row[col]
+def most_frequent_levels(df: DataFrame, cols: tuple[str, ...]) -> dict[str, str | None]:
+    """The commonest non-NULL value of each column; ties go to the alphabetically first.
+
+    One job: the columns are unpivoted, levels counted, and the top level
+    per column picked from the (level-sized) counts.
+    """
+    if not cols:
+        return {}
+    long = df.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("v")) for c in cols])
+        ).alias("cell")
+    ).select("cell.column", "cell.v")
+    counts = long.where(F.col("v").isNotNull()).groupBy("column", "v").agg(F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy("column").orderBy(F.desc("n"), F.asc("v"))
+    top = counts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).collect()
+    found = {r["column"]: r["v"] for r in top}
+    return {c: found.get(c) for c in cols}
 
 
 def rough_impute(
@@ -198,7 +206,7 @@ def rough_impute(
     """Forest input: training medians for numbers, commonest level for factors."""
     medians = column_medians(train, numeric)
     out = impute_with(train, medians)
-    modes = {c: most_frequent_level(train, c) for c in factors}
+    modes = most_frequent_levels(train, factors)
     return out.withColumns(
         {c: F.coalesce(F.col(c), F.lit(m)) for c, m in modes.items() if m is not None}
     )

@@ -35,7 +35,7 @@ class ModellingRows:
 
 def modelling_rows(spark: SparkSession, root: str, seed: int = 1) -> ModellingRows:
     """The modelling table split 70/30, with factor levels taken from all rows."""
-    table = features.model_feature_table(read_feed(spark, root))
+    table = features.model_feature_table(read_feed(spark, root)).persist()
     split = sampling.train_test_split(table, "source_row", 0.7, seed).persist()
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
@@ -197,7 +197,7 @@ def tree_node_summary(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------- forest
 
 FOREST_TREES = 300
-FOREST_DEPTH = 10
+FOREST_DEPTH = 8
 
 
 def _forest(spark: SparkSession, root: str, rows: ModellingRows | None = None):
