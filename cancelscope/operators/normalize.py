@@ -13,12 +13,13 @@ file loaded twice); they collapse wherever the result is per line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cancelscope.functions.casts import strict_bigint, strict_double
 from cancelscope.functions.dates import parse_mdy_date
 from cancelscope.functions.labels import cancel_label
+from cancelscope.operators.ordering import rank_by_value
 
 CUSTOMER_COLUMNS = (
     "customer_id",
@@ -83,18 +84,18 @@ def build_customers(feed: DataFrame, order_by: str = "source_row") -> DataFrame:
 def build_restaurants(feed: DataFrame, order_by: str = "source_row", start: int = 1) -> DataFrame:
     """Distinct restaurant names numbered ``start``.. in order of first appearance.
 
-    Names are compared exactly as written; NULL forms no row.  The numbering
-    window runs over the distinct names only (a dimension of a few thousand
-    rows), after a partially aggregated group-by over the feed.
+    Names are compared exactly as written; NULL forms no row.  The names are
+    reduced by a partially aggregated group-by over the feed, then numbered
+    by ranges of first appearance in parallel (no single-task window).
     """
     first_seen = (
         feed.where(F.col("restaurant_name").isNotNull())
         .groupBy("restaurant_name")
         .agg(F.min(order_by).alias("_first"))
     )
-    w = Window.orderBy("_first", "restaurant_name")
-    return first_seen.select(
-        (F.row_number().over(w) + F.lit(start - 1)).cast("bigint").alias("restaurant_id"),
+    ranked = rank_by_value(first_seen, ["_first", "restaurant_name"], "_n")
+    return ranked.select(
+        (F.col("_n") + F.lit(start - 1)).cast("bigint").alias("restaurant_id"),
         "restaurant_name",
     )
 

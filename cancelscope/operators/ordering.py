@@ -102,6 +102,20 @@ def global_row_number(
     return ranked.drop("_bucket", "_off")
 
 
+def rank_by_value(
+    df: DataFrame, order_cols: list[str], name: str = "rank", n_buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
+    """Adds a 1-based rank over the whole frame by ``order_cols`` (a unique key).
+
+    The first order column must be numeric: its approximate quantiles cut the
+    frame into value ranges, each numbered on its own task, so no task holds
+    the whole frame.
+    """
+    splits = value_splits(df, order_cols[0], n_buckets)
+    bucketed = with_value_bucket(df, order_cols[0], splits, "_vbucket")
+    return global_row_number(bucketed, order_cols, F.col("_vbucket"), name).drop("_vbucket")
+
+
 def prefix_sums(
     df: DataFrame,
     value: str,

@@ -8,11 +8,12 @@ row, new customers and restaurant names are appended.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cancelscope.functions.casts import strict_bigint, strict_double
 from cancelscope.operators import normalize, profile, validate
+from cancelscope.operators.ordering import rank_by_value
 from cancelscope.operators.trees import scratch_dir
 from cancelscope.sources.tables import read_feed, read_loaded_tables
 
@@ -86,9 +87,8 @@ def merged_restaurants(feed: DataFrame, restaurants: DataFrame) -> DataFrame:
         .agg(F.min("source_row").alias("_first"))
         .join(known, on="restaurant_name", how="left_anti")
     )
-    w = Window.orderBy("_first", "restaurant_name")
-    new = first_seen.select(
-        "restaurant_name", (F.row_number().over(w) + top).cast("bigint").alias("restaurant_id")
+    new = rank_by_value(first_seen, ["_first", "restaurant_name"], "_n").select(
+        "restaurant_name", (F.col("_n") + top).cast("bigint").alias("restaurant_id")
     )
     return known.unionByName(new)
 
@@ -192,12 +192,13 @@ from_feed AS (
   FROM latest l LEFT JOIN ids i ON l.restaurant_name = i.restaurant_name)
 SELECT * FROM from_feed
 UNION ALL
-SELECT order_id, o.customer_id, o.restaurant_id, o.order_date, o.quantity, o.price, o.payment_method,
-       o.rating, o.delivery_status, 'table'
-FROM (SELECT order_id, min(struct_pack(customer_id := customer_id, restaurant_id := restaurant_id,
-                            order_date := order_date, quantity := quantity, price := price,
-                            payment_method := payment_method, rating := rating,
-                            delivery_status := delivery_status)) AS o
-      FROM food_orders WHERE order_id IS NOT NULL AND trim(order_id) <> '' GROUP BY order_id) t
+SELECT order_id, customer_id, restaurant_id, order_date, quantity, price, payment_method,
+       rating, delivery_status, 'table'
+FROM (SELECT * FROM food_orders WHERE order_id IS NOT NULL AND trim(order_id) <> ''
+      QUALIFY row_number() OVER (
+        PARTITION BY order_id
+        ORDER BY customer_id NULLS FIRST, restaurant_id NULLS FIRST, order_date NULLS FIRST,
+                 quantity NULLS FIRST, price NULLS FIRST, payment_method NULLS FIRST,
+                 rating NULLS FIRST, delivery_status NULLS FIRST) = 1) t
 WHERE order_id NOT IN (SELECT order_id FROM from_feed)
 """

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from cancelscope.plans import analysis, feed, loaded
+from cancelscope.plans import analysis, feed, loaded, loading
 from cancelscope.streaming import city_rates, daily, ingest
 from sqlcheck import assert_same_rows, duckdb_answer
 
@@ -29,3 +29,14 @@ def test_job_matches_sql(spark, data_root, scale, job, sql):
     if not os.path.isdir(root):
         pytest.skip(f"no {scale} tables")
     assert_same_rows(job(spark, root), duckdb_answer(root, sql))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_merge_matches_sql(spark, data_root, scale):
+    """The upsert merge (new restaurants numbered after the loaded ones, latest
+    feed version per order, the smallest loaded row where loaded rows conflict)."""
+    root = os.path.join(data_root, scale)
+    if not os.path.isdir(root):
+        pytest.skip(f"no {scale} tables")
+    merged = loading.merge_feed_into_tables(spark, root)
+    assert_same_rows(merged, duckdb_answer(root, loading.MERGE_FEED_INTO_TABLES_SQL))
