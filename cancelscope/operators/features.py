@@ -8,7 +8,7 @@ column median.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cancelscope.functions.casts import strict_bigint, strict_double
@@ -182,7 +182,8 @@ def most_frequent_levels(df: DataFrame, cols: tuple[str, ...]) -> dict[str, str
     """The commonest non-NULL value of each column; ties go to the alphabetically first.
 
     One job: the columns are unpivoted, levels counted, and the top level
-    per column picked from the (level-sized) counts.
+    per column picked by a partially aggregated ``min_by`` over the counts, so
+    no task sorts all levels of a column.
     """
     if not cols:
         return {}
@@ -192,8 +193,9 @@ def most_frequent_levels(df: DataFrame, cols: tuple[str, ...]) -> dict[str, str
         ).alias("cell")
     ).select("cell.column", "cell.v")
     counts = long.where(F.col("v").isNotNull()).groupBy("column", "v").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("column").orderBy(F.desc("n"), F.asc("v"))
-    top = counts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).collect()
+    top = counts.groupBy("column").agg(
+        F.min_by("v", F.struct((-F.col("n")).alias("neg_n"), F.col("v"))).alias("v")
+    ).collect()
     found = {r["column"]: r["v"] for r in top}
     return {c: found.get(c) for c in cols}
 

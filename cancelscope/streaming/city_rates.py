@@ -28,28 +28,35 @@ STATE_SCHEMA = "ts long, source_row long, city string, has_city boolean, label l
 
 def latest_version_deltas():
     """The stateful function: per order id, retract the stored version when a newer
-    line arrives and emit the new one.  Built in a closure so that it ships to
-    Python workers by value."""
+    line arrives and emit the newest one.  Built in a closure so that it ships to
+    Python workers by value.
+
+    Versions superseded within one micro-batch would add and retract each other,
+    so only the net change is emitted: at most one retraction and one addition
+    per order and batch.  Each arriving chunk is reduced to its latest line with
+    a vectorized sort, so an order with very many lines keeps only one line in
+    memory."""
 
     def step(key, batches, state):
+        stored = None
         if state.exists:
             ts, sr, city, has_city, label = state.get
-            current = (ts, sr, city if has_city else None, label)
-        else:
-            current = None
-        out = []
+            stored = (int(ts), int(sr), city if has_city else None, int(label))
+        best = stored
         for pdf in batches:
-            for ts, sr, city, label in zip(pdf["ts"], pdf["source_row"], pdf["city"], pdf["label"]):
-                city = None if pd.isna(city) else city
-                if current is None or (ts, sr) > (current[0], current[1]):
-                    if current is not None:
-                        out.append((current[2], -1, -int(current[3])))
-                    out.append((city, 1, int(label)))
-                    current = (int(ts), int(sr), city, int(label))
-        if current is not None:
-            state.update(
-                (current[0], current[1], current[2] or "", current[2] is not None, current[3])
-            )
+            if pdf.empty:
+                continue
+            top = pdf.sort_values(["ts", "source_row"], kind="stable").iloc[-1]
+            city = None if pd.isna(top["city"]) else top["city"]
+            line = (int(top["ts"]), int(top["source_row"]), city, int(top["label"]))
+            if best is None or line[:2] > best[:2]:
+                best = line
+        out = []
+        if best is not None and best is not stored:
+            if stored is not None:
+                out.append((stored[2], -1, -stored[3]))
+            out.append((best[2], 1, best[3]))
+            state.update((best[0], best[1], best[2] or "", best[2] is not None, best[3]))
         yield pd.DataFrame(out, columns=["city", "d_orders", "d_cancelled"])
 
     return step

@@ -185,3 +185,20 @@ def test_best_split_matches_brute_force(spark):
     df = spark.createDataFrame(rows, "payment_method string, cancelled int")
     got = {r.payment_method: r.side for r in stumps.best_factor_split(df, "payment_method").collect()}
     assert got == {"A": "left", "B": "right", "C": "left"} or got == {"A": "left", "B": "right", "C": "right"}
+
+
+def test_most_frequent_levels_ties_and_nulls(spark):
+    rows = [
+        ("Cash", "Lahore"),
+        ("Card", "Lahore"),
+        ("Card", None),
+        ("Cash", None),
+        (None, None),
+        ("Wallet", "Karachi"),
+    ]
+    df = spark.createDataFrame(rows, "payment_method string, city string")
+    modes = features.most_frequent_levels(df, ("payment_method", "city"))
+    # Card and Cash tie at two lines each: the alphabetically first wins; NULLs never count.
+    assert modes == {"payment_method": "Card", "city": "Lahore"}
+    none = spark.createDataFrame([(None,), (None,)], "category string")
+    assert features.most_frequent_levels(none, ("category",)) == {"category": None}
