@@ -62,9 +62,14 @@ ORDER BY cancellation_rate DESC, d.city ASC NULLS FIRST
 
 
 def feed_city_rates(spark: SparkSession, root: str) -> DataFrame:
-    """Normalize the feed, then rate per customer city (first-line city, >= 50 orders)."""
+    """Normalize the feed, then rate per customer city (first-line city, >= 50 orders).
+
+    Orders are the feed's distinct lines (the order table has one row per
+    distinct line); the rate needs only each line's customer and status, so
+    the restaurant dimension is not built.
+    """
     feed = read_feed(spark, root)
-    orders = normalize.build_orders(feed, normalize.build_restaurants(feed))
+    orders = normalize.distinct_lines(feed)
     customers = normalize.build_customers(feed)
     return segments.rate_by_city(orders, customers, min_orders=50, rule="stems")
 
