@@ -96,7 +96,8 @@ def forest_rough_impute(spark: SparkSession, root: str) -> DataFrame:
     feed = read_feed(spark, root)
     base = features.modelling_base(feed).dropDuplicates(["source_row"])
     split = sampling.train_test_split(base, "source_row", 0.7, 1)
-    train = split.where(F.col("split") == "train").drop("split")
+    # read three times (medians, levels, result): computed once, not per pass
+    train = split.where(F.col("split") == "train").drop("split").persist()
     done = features.rough_impute(train)
     return done.select("source_row", "cancelled", *features.MODEL_TERMS)
 
@@ -203,7 +204,7 @@ FOREST_DEPTH = 8
 def _forest(spark: SparkSession, root: str, rows: ModellingRows | None = None):
     rows = rows or modelling_rows(spark, root)
     raw = features.modelling_base(read_feed(spark, root)).dropDuplicates(["source_row"])
-    raw_train = raw.join(rows.train.select("source_row"), on="source_row", how="left_semi")
+    raw_train = raw.join(rows.train.select("source_row"), on="source_row", how="left_semi").persist()
     completed = features.rough_impute(raw_train)
     design = encoding.index_design(rows.levels)
     train = design.apply(completed, TREE_KEEP).persist()
