@@ -35,6 +35,9 @@ def value_splits(df: DataFrame, value: str, n_buckets: int = DEFAULT_BUCKETS) ->
         F.percentile_approx(F.col(value).cast("double"), probs, 10 * n_buckets).alias("q")
     ).first()
     inner = sorted({float(x) for x in (row["q"] or []) if x is not None})
+    if not inner:
+        # no values at all: one split point keeps the bucketing valid
+        inner = [0.0]
     return [float("-inf"), *inner, float("inf")]
 
 

@@ -202,3 +202,13 @@ def test_most_frequent_levels_ties_and_nulls(spark):
     assert modes == {"payment_method": "Card", "city": "Lahore"}
     none = spark.createDataFrame([(None,), (None,)], "category string")
     assert features.most_frequent_levels(none, ("category",)) == {"category": None}
+
+
+def test_restaurant_numbering_edges(spark):
+    feed = spark.createDataFrame(
+        [(5, "B"), (3, "A"), (9, "B"), (4, None), (7, "C")], "source_row bigint, restaurant_name string"
+    )
+    got = [tuple(r) for r in normalize.build_restaurants(feed, start=10).orderBy("restaurant_id").collect()]
+    assert got == [(10, "A"), (11, "B"), (12, "C")]
+    no_names = spark.createDataFrame([(1, None), (2, None)], "source_row bigint, restaurant_name string")
+    assert normalize.build_restaurants(no_names).collect() == []
