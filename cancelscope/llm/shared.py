@@ -5,11 +5,12 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# a lookup table with at most this many rows is broadcast to every task
-BROADCAST_ROWS = 200_000
+# a lookup table with at most this many values (8 bytes each, or a short text) is
+# broadcast to every task
+BROADCAST_VALUES = 1_000_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,11 +41,12 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def lookup(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint if it has at most ``max_rows`` rows.
+def lookup(df: DataFrame, values: Column | int = 1, limit: int = BROADCAST_VALUES) -> DataFrame:
+    """``df`` with a broadcast hint if its rows hold at most ``limit`` values in all.
 
-    The rows are counted first, so give a stored or cheap table of narrow
-    rows.  A larger one is returned as it is and joined by shuffle, where
-    adaptive execution splits skewed keys.
+    ``values`` says how many a row holds (for arrays, their length).  They are
+    counted first, so give a stored or cheap table.  A larger one is returned
+    as it is and joined by shuffle, where adaptive execution splits skewed keys.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    held = df.agg(F.sum(values if isinstance(values, Column) else F.lit(values))).first()[0]
+    return F.broadcast(df) if (held or 0) <= limit else df
