@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 # a lookup table with at most this many values (8 bytes each, or a short text) is
 # broadcast to every task
-BROADCAST_VALUES = 1_000_000
+BROADCAST_VALUES = 4_000_000
 
 
 def shared_folder(spark: SparkSession) -> str:
