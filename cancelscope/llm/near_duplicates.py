@@ -304,6 +304,26 @@ def near_duplicates(
     return named_all.select(F.col("id").alias("doc_id"), "text_key", "n_shingles", least.alias("component_id"))
 
 
+def drop_near_duplicates(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, percent: int = THRESHOLD_PERCENT
+) -> DataFrame:
+    """The rows of ``docs``, but of each group only the document with the least id.
+
+    Of rows repeated with id and text one stays.  Documents without words stay.
+    """
+    found = near_duplicates(docs, doc_id, text, size, percent)
+    is_first = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    copies = found.groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(
+        F.bool_or(~is_first).alias("_dropped"), (F.count("*") > 1).alias("_repeated")
+    )
+    marked = lookup(stored(copies.where("_dropped OR _repeated")))
+    same = F.col(doc_id).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_key"))
+    kept = docs.select(F.struct("*").alias("row"), doc_id, text).join(marked, same, "left").where("_dropped IS NOT TRUE")
+    once = kept.where("_repeated IS NOT TRUE").select("row.*")
+    repeated = kept.where("_repeated").groupBy("_id", "_key").agg(F.first("row").alias("row")).select("row.*")
+    return once.unionByName(repeated)
+
+
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Group of every document by sets of four-word shingles, and whether it is the one to keep."""
     found = near_duplicates(read_table(spark, root, "documents").select("doc_id", "text"), size=4)
