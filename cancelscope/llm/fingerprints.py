@@ -26,13 +26,13 @@ from pyspark.sql.types import DoubleType
 
 from cancelscope.llm.wordhash import Words, distinct_per_text, mix, slices, words
 
-LEXICONS = 32
+LEXICONS = 64
 # share of documents that hold a term of the lexicon
 MIN_SHARE, MAX_SHARE = 1e-4, 0.1
 # a term of fewer documents ties no two texts together
 MIN_DOCUMENTS = 2
-# the first of a text's two levels leaves it between one and two times so many terms
-TERMS_LEFT = 1
+# the first of a text's two levels leaves it one to two times so many terms on average
+TERMS_LEFT = 0.5
 
 _SEEDS = np.random.default_rng(10).integers(1, 1 << 63, LEXICONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -83,17 +83,21 @@ def fingerprints(texts: pa.Array, terms: np.ndarray) -> list[str]:
     out = [""] * len(counts)
     if not len(filled):
         return out
-    starts, counts = found.bounds[:-1][filled], counts[filled]
+    counts = counts[filled]
     level = np.maximum(0, np.floor(np.log2(counts / TERMS_LEFT))).astype(np.int64)
-    hashes = np.zeros((len(filled), 2, LEXICONS), np.uint32)
-    for deeper in (0, 1):
-        # the subset of level n holds a term with a chance of one in 2 ** n
-        limit = np.repeat(np.uint64((1 << 64) - 1) >> (level + deeper).astype(np.uint64), counts)
-        for k, seed in enumerate(_SEEDS):
-            drawn = mix(found.hashes * seed)
-            held = np.where(drawn <= limit, mix(drawn + seed) | np.uint64(1), np.uint64(0))
-            hashes[:, deeper, k] = np.add.reduceat(held, starts) >> np.uint64(32)
-    raw = hashes.astype(">u4").reshape(len(filled), -1)
+    text = np.repeat(np.arange(len(filled)), counts)
+    # the subset of level n holds a term with a chance of one in 2 ** n
+    limit = np.repeat(np.uint64((1 << 64) - 1) >> level.astype(np.uint64), counts)
+    hashes = np.zeros((2, LEXICONS, len(filled)), np.uint64)
+    for k, seed in enumerate(_SEEDS):
+        drawn = found.hashes * seed
+        held = np.flatnonzero(drawn <= limit)
+        value = mix(drawn[held]) >> np.uint64(16)
+        for deeper, kept in enumerate((slice(None), drawn[held] <= limit[held] >> np.uint64(1))):
+            np.add.at(hashes[deeper, k], text[held[kept]], value[kept])
+    # 16 bits of each hash; zero says that the subset holds no term
+    hashes = np.where(hashes > 0, hashes % np.uint64(65535) + np.uint64(1), np.uint64(0)).transpose(2, 0, 1)
+    raw = hashes.astype(">u2").reshape(len(filled), -1)
     for at, first, row in zip(filled.tolist(), level.tolist(), raw):
         out[at] = f"{first:02d}{row.tobytes().hex()}"
     return out
@@ -110,7 +114,7 @@ def likeness(a: str | None, b: str | None) -> float:
         return 1.0
     if not a or not b or abs(int(a[:2]) - int(b[:2])) > 1:
         return 0.0
-    levels = [np.frombuffer(bytes.fromhex(x[2:]), ">u4").reshape(2, LEXICONS) for x in (a, b)]
+    levels = [np.frombuffer(bytes.fromhex(x[2:]), ">u2").reshape(2, LEXICONS) for x in (a, b)]
     step = int(a[:2]) - int(b[:2])
     if step:
         levels = [levels[0][:1], levels[1][1:]] if step > 0 else [levels[0][1:], levels[1][:1]]
