@@ -13,9 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # optional sign and 1-18 digits: always fits a signed 64-bit integer
-INTEGER_PATTERN = r"^[+-]?[0-9]{1,18}$"
+INTEGER_PATTERN = r"\A[+-]?[0-9]{1,18}\z"
 # optional sign, digits, optional point with digits
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:

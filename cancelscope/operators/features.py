@@ -161,20 +161,21 @@ def impute_medians(feed: DataFrame) -> DataFrame:
     return impute_with(lines, medians).select("source_row", *NUMERIC_COLUMNS)
 
 
-def model_feature_table(feed: DataFrame) -> DataFrame:
+def model_feature_table(feed: DataFrame, numbers: tuple[str, ...] = NUMERIC_COLUMNS) -> DataFrame:
     """The cleaned modelling table, one row per distinct feed line.
 
-    Medians use all lines, test rows included, as the analysis does.
+    Medians use all lines, test rows included, as the analysis does.  Only the
+    columns in ``numbers`` are imputed and kept.
     """
     base = modelling_base(feed)
-    medians = column_medians(base, NUMERIC_COLUMNS)
+    medians = column_medians(base, numbers)
     lines = base.dropDuplicates(["source_row"])
     return impute_with(lines, medians).select(
         "source_row",
         "order_id",
         "cancelled",
         *CATEGORY_COLUMNS,
-        *NUMERIC_COLUMNS,
+        *numbers,
     )
 
 
@@ -214,8 +215,8 @@ def rough_impute(
     )
 
 
-def imputed_feed_lines(feed: DataFrame) -> DataFrame:
-    """Every feed line, repeats kept, with label, filled categories and imputed numbers."""
+def imputed_feed_lines(feed: DataFrame, numbers: tuple[str, ...] = NUMERIC_COLUMNS) -> DataFrame:
+    """Every feed line, repeats kept, with label, filled categories and ``numbers`` imputed."""
     base = modelling_base(feed)
-    medians = column_medians(base, NUMERIC_COLUMNS)
+    medians = column_medians(base, numbers)
     return impute_with(base, medians)

@@ -4,13 +4,13 @@ Exact quantiles, row ranks and cumulative sums need a global order.  A
 window with no partition key would pull every row into one task, so these
 helpers cut the value range into buckets first:
 
-1. split the values into ``n_buckets`` ranges (approximate quantiles of the
+1. split the values into ranges (approximate quantiles of the
    data, or the top bits of a uniform hash),
 2. total each bucket (a table of at most groups x buckets rows),
 3. turn the totals into offsets with a window over that small table,
 4. finish the order inside each bucket, in parallel, and add the offset.
 
-Buckets hold about 1/n_buckets of the rows each, and exact order statistics
+Buckets hold about ``ROWS_PER_BUCKET`` rows each, and exact order statistics
 only ever sort the buckets that contain a wanted rank.
 """
 
@@ -21,15 +21,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 256
-# Up to this many distinct (group, value) pairs, exact quantiles come from one
-# weighted ``percentile`` aggregate over the value counts; the bucketed
-# order statistics take over beyond it, so no task holds an unbounded map.
-SMALL_DISTINCT = 2_000_000
+# rows that one task puts in order; the number of buckets follows the data
+ROWS_PER_BUCKET = 200_000
 
 
-def value_splits(df: DataFrame, value: str, n_buckets: int = DEFAULT_BUCKETS) -> list[float]:
-    """Bucketizer splits at approximate quantiles of ``value`` (a bounded list)."""
+def value_splits(df: DataFrame, value: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> list[float]:
+    """Bucketizer splits at approximate quantiles of ``value``, about ``rows_per_bucket`` rows apart."""
+    n_buckets = -(-df.count() // rows_per_bucket)
+    if n_buckets <= 1:
+        return [float("-inf"), 0.0, float("inf")]
     probs = [i / n_buckets for i in range(1, n_buckets)]
     row = df.select(
         F.percentile_approx(F.col(value).cast("double"), probs, 10 * n_buckets).alias("q")
@@ -56,7 +56,7 @@ def hash_bucket(h: Column, bits: int, hash_bits: int = 60) -> Column:
     return F.shiftright(h, hash_bits - bits).cast("int")
 
 
-def bucket_bits_for(n_rows: int, rows_per_bucket: int = 200_000, min_bits: int = 4) -> int:
+def bucket_bits_for(n_rows: int, rows_per_bucket: int = ROWS_PER_BUCKET, min_bits: int = 4) -> int:
     """Enough hash-prefix bits that a bucket holds about ``rows_per_bucket`` rows."""
     bits = min_bits
     while (n_rows >> bits) > rows_per_bucket and bits < 40:
@@ -99,14 +99,14 @@ def global_row_number(
         "_bucket", F.col("_off_n").alias("_off")
     )
     w = Window.partitionBy("_bucket").orderBy(*order_cols)
-    ranked = b.join(F.broadcast(offsets), on="_bucket").withColumn(
+    ranked = b.join(offsets, on="_bucket").withColumn(
         name, (F.row_number().over(w) + F.col("_off")).cast("bigint")
     )
     return ranked.drop("_bucket", "_off")
 
 
 def rank_by_value(
-    df: DataFrame, order_cols: list[str], name: str = "rank", n_buckets: int = DEFAULT_BUCKETS
+    df: DataFrame, order_cols: list[str], name: str = "rank", rows_per_bucket: int = ROWS_PER_BUCKET
 ) -> DataFrame:
     """Adds a 1-based rank over the whole frame by ``order_cols`` (a unique key).
 
@@ -114,7 +114,7 @@ def rank_by_value(
     frame into value ranges, each numbered on its own task, so no task holds
     the whole frame.
     """
-    splits = value_splits(df, order_cols[0], n_buckets)
+    splits = value_splits(df, order_cols[0], rows_per_bucket)
     bucketed = with_value_bucket(df, order_cols[0], splits, "_vbucket")
     return global_row_number(bucketed, order_cols, F.col("_vbucket"), name).drop("_vbucket")
 
@@ -123,7 +123,7 @@ def prefix_sums(
     df: DataFrame,
     value: str,
     sum_cols: list[str],
-    n_buckets: int = DEFAULT_BUCKETS,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
     splits: list[float] | None = None,
 ) -> DataFrame:
     """Adds ``<c>_below`` = sum of ``c`` over rows with a strictly smaller ``value``.
@@ -131,13 +131,13 @@ def prefix_sums(
     Rows must have distinct values of ``value`` (for example the output of a
     group-by on it).
     """
-    splits = splits or value_splits(df, value, n_buckets)
+    splits = splits or value_splits(df, value, rows_per_bucket)
     b = with_value_bucket(df, value, splits)
     offsets = _bucket_offsets(b, [], "_bucket", {c: F.sum(c) for c in sum_cols}).select(
         "_bucket", *[F.col(f"_off_{c}") for c in sum_cols]
     )
     w = Window.partitionBy("_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    out = b.join(F.broadcast(offsets), on="_bucket")
+    out = b.join(offsets, on="_bucket")
     for c in sum_cols:
         out = out.withColumn(
             f"{c}_below", F.coalesce(F.sum(c).over(w), F.lit(0)) + F.col(f"_off_{c}")
@@ -155,14 +155,14 @@ def order_statistics_from_counts(
     counts: DataFrame,
     groups: list[str],
     ranks: DataFrame,
-    n_buckets: int = DEFAULT_BUCKETS,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> list:
     """Order statistics from a value-count table; returns rows (groups..., rank, value).
 
     The result has one row per wanted rank, so it is collected.  ``counts``
     should be persisted by the caller: it is read three times.
     """
-    splits = value_splits(counts, "_v", n_buckets)
+    splits = value_splits(counts, "_v", rows_per_bucket)
     b = with_value_bucket(counts, "_v", splits)
     keyed_groups = groups if groups else ["_all"]
     if not groups:
@@ -177,7 +177,7 @@ def order_statistics_from_counts(
         )
         .select(*keyed_groups, "_bucket", "rank", "_off_n")
     )
-    wanted = F.broadcast(target.select(*keyed_groups, "_bucket").distinct())
+    wanted = target.select(*keyed_groups, "_bucket").distinct()
     w = Window.partitionBy(*keyed_groups, "_bucket").orderBy("_v")
     inside = (
         b.join(wanted, on=[*keyed_groups, "_bucket"], how="left_semi")
@@ -198,7 +198,7 @@ def order_statistics(
     groups: list[str],
     value: str,
     ranks: DataFrame,
-    n_buckets: int = DEFAULT_BUCKETS,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Exact order statistics: the ``rank``-th smallest non-NULL ``value`` per group.
 
@@ -209,7 +209,7 @@ def order_statistics(
     """
     counts = value_counts(df, groups, value).persist()
     try:
-        rows = order_statistics_from_counts(counts, groups, ranks, n_buckets)
+        rows = order_statistics_from_counts(counts, groups, ranks, rows_per_bucket)
     finally:
         counts.unpersist()
     schema = [f for f in df.select(*groups, value).schema.fields]
@@ -224,7 +224,7 @@ def exact_quantiles(
     groups: list[str],
     value: str,
     probs: list[float],
-    n_buckets: int = DEFAULT_BUCKETS,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Linear-interpolation quantiles (h = (n - 1) p + 1) per group, exactly.
 
@@ -234,17 +234,6 @@ def exact_quantiles(
     counts = value_counts(df, groups, value).persist()
     try:
         grouped = counts.groupBy(*groups) if groups else counts.groupBy()
-        if counts.count() <= SMALL_DISTINCT:
-            quick = grouped.agg(
-                F.percentile("_v", [float(p) for p in probs], F.col("_c")).alias("_q"),
-                F.sum("_c").alias("n"),
-            ).collect()
-            rows = [
-                (*[r[g] for g in groups], float(p), float(v), int(r["n"]))
-                for r in quick
-                for p, v in zip(probs, r["_q"])
-            ]
-            return _quantile_frame(df, groups, rows)
         sizes = grouped.agg(
             F.sum("_c").alias("n")
         ).where(F.col("n") > 0)
@@ -255,7 +244,7 @@ def exact_quantiles(
         ranks = wanted.select(*groups, F.col("j").alias("rank")).unionByName(
             wanted.select(*groups, F.least(F.col("j") + 1, F.col("n")).alias("rank"))
         ).distinct()
-        stats = order_statistics_from_counts(counts, groups, ranks, n_buckets)
+        stats = order_statistics_from_counts(counts, groups, ranks, rows_per_bucket)
         want_rows = wanted.collect()
     finally:
         counts.unpersist()

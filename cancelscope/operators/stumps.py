@@ -7,7 +7,6 @@ the number of levels, not the number of rows.
 
 from __future__ import annotations
 
-import itertools
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -20,10 +19,6 @@ from pyspark.sql.types import (
     StructType,
 )
 
-# Beyond this many levels the split search follows the levels sorted by rate
-# (optimal for a two-class Gini split) instead of trying every partition.
-EXHAUSTIVE_LEVELS = 16
-
 
 def level_counts(df: DataFrame, factor: str, label: str = "cancelled") -> list[tuple[str, int, int]]:
     """(level, n, n_cancelled) per level, sorted by level in code-point order."""
@@ -49,23 +44,21 @@ def best_factor_split(df: DataFrame, factor: str, label: str = "cancelled") -> D
     """
     levels = level_counts(df, factor, label)
     first = levels[0][0] if levels else None
-    others = levels[1:]
     n_all = sum(n for _, n, _ in levels)
     a_all = sum(a for _, _, a in levels)
     root = _impurity(n_all, a_all)
 
+    # a best two-class split separates the levels by rate, equal rates together;
+    # with one rate all splits are equal and the first level stands alone
+    rates = sorted({Fraction(a, n) for _, n, a in levels})
+
     def candidates():
-        if len(levels) <= EXHAUSTIVE_LEVELS:
-            for r in range(0, len(others)):
-                for extra in itertools.combinations(others, r):
-                    yield (levels[0], *extra)
-        else:
-            ordered = sorted(levels, key=lambda t: (Fraction(t[2], t[1]), t[0]))
-            for cut in range(1, len(ordered)):
-                left = ordered[:cut]
-                if all(lv[0] != first for lv in left):
-                    left = ordered[cut:]
-                yield tuple(left)
+        if len(rates) == 1:
+            yield levels[:1]
+        for cut in rates[1:]:
+            below = [lv for lv in levels if Fraction(lv[2], lv[1]) < cut]
+            has_first = any(lv[0] == first for lv in below)
+            yield below if has_first else [lv for lv in levels if lv not in below]
 
     best = None
     for left in candidates():

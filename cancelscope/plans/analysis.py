@@ -17,12 +17,12 @@ from cancelscope.sources.tables import read_feed
 
 
 def _prices(spark: SparkSession, root: str) -> DataFrame:
-    lines = features.imputed_feed_lines(read_feed(spark, root))
+    lines = features.imputed_feed_lines(read_feed(spark, root), ("price",))
     return lines.select("cancelled", "price")
 
 
 def _scored(spark: SparkSession, root: str) -> DataFrame:
-    table = features.model_feature_table(read_feed(spark, root))
+    table = features.model_feature_table(read_feed(spark, root), ("price",))
     return table.select(
         "source_row", "cancelled", evaluate.price_standin_score("price").alias("score")
     )
@@ -97,13 +97,13 @@ def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, root: str) -> DataFrame:
     """Exactly floor(0.7 n) modelling rows as 'train', the rest 'test' (seed 1)."""
-    table = features.model_feature_table(read_feed(spark, root)).select("source_row")
+    table = read_feed(spark, root).select("source_row").distinct()
     return sampling.train_test_split(table, "source_row", 0.7, 1).select("source_row", "split")
 
 
 def assign_cv_folds(spark: SparkSession, root: str) -> DataFrame:
     """Ten near-equal random folds over the training rows (seed 1)."""
-    table = features.model_feature_table(read_feed(spark, root)).select("source_row")
+    table = read_feed(spark, root).select("source_row").distinct()
     train = sampling.train_test_split(table, "source_row", 0.7, 1).where(F.col("split") == "train")
     return sampling.assign_folds(train, "source_row", k=10, seed=1).select("source_row", "fold")
 
@@ -187,7 +187,7 @@ def cost_weighted_cutoff(spark: SparkSession, root: str) -> DataFrame:
 
 def best_payment_split(spark: SparkSession, root: str) -> DataFrame:
     """Best single Gini split of the modelling rows on payment method."""
-    table = features.model_feature_table(read_feed(spark, root))
+    table = features.modelling_base(read_feed(spark, root)).dropDuplicates(["source_row"])
     return stumps.best_factor_split(table, "payment_method", "cancelled")
 
 
@@ -216,5 +216,5 @@ FROM lv, base, dev WHERE lv.level <> base.level
 
 def logistic_payment_only(spark: SparkSession, root: str) -> DataFrame:
     """Closed-form one-factor logistic model of cancellation on payment method."""
-    table = features.model_feature_table(read_feed(spark, root))
+    table = features.modelling_base(read_feed(spark, root)).dropDuplicates(["source_row"])
     return stumps.one_factor_logistic(table, "payment_method", "cancelled")

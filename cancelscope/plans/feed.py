@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cancelscope.functions.labels import cancel_label
-from cancelscope.operators import features, normalize, profile, segments
+from cancelscope.operators import association, features, history, normalize, profile, segments
 from cancelscope.plans import sqltext as q
 from cancelscope.sources.tables import read_feed
 
@@ -378,3 +378,35 @@ def payment_rates_feed_vs_tables(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+
+
+def _earlier_sql(key: str, what: str) -> str:
+    earlier = f"PARTITION BY {key} ORDER BY d RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING"
+    return f"CASE WHEN d IS NOT NULL AND {key} <> '' THEN CAST(coalesce({what} OVER ({earlier}), 0) AS BIGINT) END"
+
+
+ORDER_HISTORY_FEATURES_SQL = f"""
+SELECT order_id, CAST(d AS DATE) AS order_day,
+       {_earlier_sql('customer_id', 'count(d)')} AS customer_orders,
+       {_earlier_sql('customer_id', 'sum(c)')} AS customer_cancelled,
+       {_earlier_sql('restaurant_name', 'count(d)')} AS restaurant_orders,
+       {_earlier_sql('restaurant_name', 'sum(c)')} AS restaurant_cancelled
+FROM (SELECT order_id, customer_id, restaurant_name, {q.mdy_date('order_date')} AS d, {q.label('words')} AS c
+      FROM {q.LATEST_ORDER_LINES})
+"""
+
+
+def order_history_features(spark: SparkSession, root: str) -> DataFrame:
+    """Earlier orders and cancellations behind each order's customer and restaurant."""
+    return history.order_history(read_feed(spark, root))
+
+
+ASSOCIATION_ATTRIBUTES = (*features.CATEGORY_COLUMNS, "age", "churned")
+
+
+def outcome_association(spark: SparkSession, root: str) -> DataFrame:
+    """Chi-square test of each categorical attribute against cancellation."""
+    lines = normalize.distinct_lines(read_feed(spark, root)).withColumns(features.time_feature_columns())
+    filled = features.fill_categories(lines, ASSOCIATION_ATTRIBUTES)
+    labelled = filled.withColumn("cancelled", cancel_label("delivery_status", "words"))
+    return association.association(labelled, ASSOCIATION_ATTRIBUTES)

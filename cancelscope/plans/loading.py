@@ -15,7 +15,7 @@ from cancelscope.functions.casts import strict_bigint, strict_double
 from cancelscope.operators import normalize, profile, validate
 from cancelscope.operators.ordering import rank_by_value
 from cancelscope.operators.trees import scratch_dir
-from cancelscope.sources.tables import read_feed, read_loaded_tables
+from cancelscope.sources.tables import read_feed, read_loaded_tables, read_table
 
 
 class FeedRejected(ValueError):
@@ -42,27 +42,37 @@ def check_strict_load(feed: DataFrame) -> None:
         )
 
 
-def build_database(feed: DataFrame, out: str) -> DataFrame:
-    """Checks the feed, writes customers, restaurants and orders under ``out``
-    (full refresh) and returns (table_name, n)."""
+def fresh_database(spark: SparkSession, name: str) -> str:
+    """Creates a database with a name of its own, stored under the checkpoint folder."""
+    folder = scratch_dir(spark)
+    database = f"{name}_{folder[-32:]}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{folder}'")
+    return database
+
+
+def write_tables(tables: dict[str, DataFrame], database: str) -> dict[str, DataFrame]:
+    """Refreshes the tables of a database of the session's catalog and reads them back."""
+    for name, df in tables.items():
+        df.write.mode("overwrite").saveAsTable(f"{database}.{name}")
+    return {name: df.sparkSession.table(f"{database}.{name}") for name, df in tables.items()}
+
+
+def build_database(feed: DataFrame, database: str) -> DataFrame:
+    """Checks the feed, writes customers, restaurants and orders to ``database``
+    (full refresh) and returns (table_name, n).  A refused feed writes nothing."""
     check_strict_load(feed)
     restaurants = normalize.build_restaurants(feed)
     tables = {
         "customers": normalize.build_customers(feed),
         "restaurants": restaurants,
-        "orders": normalize.build_orders(feed, restaurants).drop("source_row"),
+        "orders": normalize.build_orders(feed, restaurants),
     }
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
-    spark = feed.sparkSession
-    written = {name: spark.read.parquet(f"{out}/{name}") for name in tables}
-    return validate.table_counts(written)
+    return validate.table_counts(write_tables(tables, database))
 
 
-def build_order_database(spark: SparkSession, root: str) -> DataFrame:
-    """Whole strict load of the feed; fails on a feed that breaks the load's rules."""
-    out = f"{scratch_dir(spark)}/order-database"
-    return build_database(read_feed(spark, root), out)
+def build_order_database(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """Whole strict load of the clean export into ``database`` (a new one if none is named)."""
+    return build_database(read_table(spark, root, "order_export"), database or fresh_database(spark, "orders"))
 
 
 # --------------------------------------------------------------------- merge
@@ -72,25 +82,33 @@ def _non_blank(col: str):
     return F.col(col).isNotNull() & (F.trim(col) != "")
 
 
-def merged_restaurants(feed: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """Restaurant name -> id: the smallest existing id of an equal name, else new ids
-    above the current maximum by first appearance in the feed."""
-    known = (
-        restaurants.where(F.col("restaurant_name").isNotNull())
-        .groupBy("restaurant_name")
-        .agg(F.min("restaurant_id").alias("restaurant_id"))
-    )
+def new_restaurants(feed: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """Feed restaurants whose exact name isn't loaded, numbered above the current
+    maximum by first appearance in the feed."""
     top = restaurants.agg(F.coalesce(F.max("restaurant_id"), F.lit(0))).scalar()
     first_seen = (
         feed.where(F.col("restaurant_name").isNotNull())
         .groupBy("restaurant_name")
         .agg(F.min("source_row").alias("_first"))
-        .join(known, on="restaurant_name", how="left_anti")
+        .join(restaurants, on="restaurant_name", how="left_anti")
     )
-    new = rank_by_value(first_seen, ["_first", "restaurant_name"], "_n").select(
-        "restaurant_name", (F.col("_n") + top).cast("bigint").alias("restaurant_id")
+    return rank_by_value(first_seen, ["_first", "restaurant_name"], "_n").select(
+        (F.col("_n") + top).cast("bigint").alias("restaurant_id"), "restaurant_name"
+    )
+
+
+def merged_restaurants(feed: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """All loaded restaurants, repeated names included, and the feed's new ones."""
+    return restaurants.select("restaurant_id", "restaurant_name").unionByName(new_restaurants(feed, restaurants))
+
+
+def restaurant_ids(restaurants: DataFrame) -> DataFrame:
+    """The smallest id of each restaurant name."""
+    return (
+        restaurants.where(F.col("restaurant_name").isNotNull())
+        .groupBy("restaurant_name")
+        .agg(F.min("restaurant_id").alias("restaurant_id"))
     )
-    return known.unionByName(new)
 
 
 def merged_customers(feed: DataFrame, customers: DataFrame) -> DataFrame:
@@ -112,15 +130,20 @@ MERGED_COLUMNS = (
     "rating",
     "delivery_status",
 )
+# further columns of the orders table
+DETAIL_COLUMNS = ("dish_name", "category", "rating_date")
 
 
 def merge_orders(feed: DataFrame, orders: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """One row per non-blank order id: the latest feed line, else a loaded row."""
-    ids = merged_restaurants(feed, restaurants)
+    """One row per non-blank order id: the latest feed line, else a loaded row.
+
+    ``restaurants`` holds every name of the feed.
+    """
+    ids = restaurant_ids(restaurants)
     latest = normalize.latest_order_lines(
         feed.where(_non_blank("order_id")),
         ["order_id", "customer_id", "restaurant_name", "order_date", "quantity", "price",
-         "payment_method", "rating", "delivery_status", "source_row", "received_at"],
+         "payment_method", "rating", "delivery_status", "source_row", "received_at", *DETAIL_COLUMNS],
     )
     from_feed = latest.join(ids, on="restaurant_name", how="left").select(
         "order_id",
@@ -132,9 +155,10 @@ def merge_orders(feed: DataFrame, orders: DataFrame, restaurants: DataFrame) ->
         "payment_method",
         strict_double("rating").alias("rating"),
         "delivery_status",
+        *DETAIL_COLUMNS,
         F.lit("feed").alias("source"),
     )
-    others = [c for c in MERGED_COLUMNS if c != "order_id"]
+    others = [c for c in (*MERGED_COLUMNS, *DETAIL_COLUMNS) if c != "order_id"]
     loaded = (
         orders.where(_non_blank("order_id"))
         .groupBy("order_id")
@@ -146,28 +170,27 @@ def merge_orders(feed: DataFrame, orders: DataFrame, restaurants: DataFrame) ->
     return from_feed.unionByName(loaded)
 
 
-def merge_feed(spark: SparkSession, feed: DataFrame, tables: dict[str, DataFrame], out: str) -> DataFrame:
-    """Writes the merged customers, restaurants and orders under ``out``; returns the orders.
+def merge_feed(feed: DataFrame, tables: dict[str, DataFrame], database: str) -> DataFrame:
+    """Writes the merged customers, restaurants and orders to ``database``; returns the orders.
 
-    The merge depends only on its inputs, so running it again on the same
-    feed writes the same tables.
+    ``database`` is another one than ``tables`` come from.  Merging the same
+    feed into the result again changes no customer, restaurant or order.
     """
+    restaurants = merged_restaurants(feed, tables["restaurants"])
+    written = write_tables({"restaurants": restaurants}, database)
     merged = {
         "customers": merged_customers(feed, tables["customers"]),
-        "restaurants": merged_restaurants(feed, tables["restaurants"]).select(
-            "restaurant_id", "restaurant_name"
-        ),
-        "orders": merge_orders(feed, tables["orders"], tables["restaurants"]),
+        "orders": merge_orders(feed, tables["orders"], written["restaurants"]),
     }
-    for name, df in merged.items():
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
-    return spark.read.parquet(f"{out}/orders")
+    return write_tables(merged, database)["orders"]
 
 
-def merge_feed_into_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Upserts the feed into the loaded database; returns the merged orders."""
-    out = f"{scratch_dir(spark)}/merged-database"
-    return merge_feed(spark, read_feed(spark, root), read_loaded_tables(spark, root), out)
+def merge_feed_into_tables(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """Upserts the feed into the loaded tables, written to ``database`` (a new one if
+    none is named); returns the merged orders."""
+    target = database or fresh_database(spark, "merged")
+    merged = merge_feed(read_feed(spark, root), read_loaded_tables(spark, root), target)
+    return merged.select(*MERGED_COLUMNS, "source")
 
 
 MERGE_FEED_INTO_TABLES_SQL = """

@@ -7,6 +7,7 @@ job because every fit reads it repeatedly.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,6 +25,8 @@ from pyspark.sql.types import (
 from cancelscope.operators import encoding, evaluate, features, forest, logistic, sampling, trees
 from cancelscope.sources.tables import read_feed
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class ModellingRows:
@@ -75,12 +78,15 @@ def stepwise_logistic_aic(spark: SparkSession, root: str) -> DataFrame:
     return logistic.trace_table(trace, spark)
 
 
-def cv_logistic_error(spark: SparkSession, root: str) -> DataFrame:
-    """Raw and adjusted 5-fold CV squared error of the numeric-only logistic model."""
-    rows = modelling_rows(spark, root)
+def _cv_error(rows: ModellingRows) -> tuple[int, float, float]:
     folded = sampling.assign_folds(rows.train, "source_row", k=5, seed=123)
     design = encoding.dummy_design({}, numeric=features.NUMERIC_TERMS, factors=())
-    k, raw, adjusted = logistic.cv_error(folded, design)
+    return logistic.cv_error(folded, design)
+
+
+def cv_logistic_error(spark: SparkSession, root: str) -> DataFrame:
+    """Raw and adjusted 5-fold CV squared error of the numeric-only logistic model."""
+    k, raw, adjusted = _cv_error(modelling_rows(spark, root))
     schema = StructType(
         [
             StructField("k", IntegerType()),
@@ -198,7 +204,8 @@ def tree_node_summary(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------- forest
 
 FOREST_TREES = 300
-FOREST_DEPTH = 8
+# trees are fully grown, on about this many labelled training rows at most
+FOREST_TRAINING_ROWS = 5_000
 
 
 def _forest(spark: SparkSession, root: str, rows: ModellingRows | None = None):
@@ -206,11 +213,13 @@ def _forest(spark: SparkSession, root: str, rows: ModellingRows | None = None):
     raw = features.modelling_base(read_feed(spark, root)).dropDuplicates(["source_row"])
     raw_train = raw.join(rows.train.select("source_row"), on="source_row", how="left_semi").persist()
     completed = features.rough_impute(raw_train)
+    share = min(1.0, FOREST_TRAINING_ROWS / max(1, raw_train.count()))
+    completed = completed.where(F.pmod(F.xxhash64("source_row"), F.lit(1_000_000)) < F.lit(int(1_000_000 * share)))
     design = encoding.index_design(rows.levels)
     train = design.apply(completed, TREE_KEEP).persist()
     per_split = forest.candidate_terms(len(features.NUMERIC_TERMS))
     fitted = forest.fit_forest(
-        train, design.names(), rows.levels, n_trees=FOREST_TREES, per_split=per_split, max_depth=FOREST_DEPTH
+        train, design.names(), rows.levels, n_trees=FOREST_TREES, per_split=per_split
     )
     test = design.apply(rows.test, TREE_KEEP)
     return rows, design, fitted, test
@@ -225,6 +234,21 @@ def fit_random_forest(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def forest_votes_by_order(spark: SparkSession, root: str) -> DataFrame:
+    """Every tree's vote and the share of votes for cancellation, per test order."""
+    _, _, fitted, test = _forest(spark, root)
+    rows = features.modelling_base(read_feed(spark, root)).dropDuplicates(["source_row"])
+    total = F.aggregate("votes", F.lit(0), lambda n, vote: n + vote)
+    votes = forest.tree_votes(fitted, test, TREE_KEEP)
+    return votes.join(rows.select("source_row", "order_id"), "source_row").select(
+        "source_row",
+        "order_id",
+        F.col("cancelled").cast("int").alias("cancelled"),
+        "votes",
+        (total / F.lit(float(FOREST_TREES))).alias("vote_share"),
+    )
+
+
 def forest_variable_importance(spark: SparkSession, root: str) -> DataFrame:
     """Per term: held-out permutation accuracy drop and Gini importance with its rank."""
     rows, design, fitted, test = _forest(spark, root)
@@ -247,8 +271,7 @@ def forest_variable_importance(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ scores, compare
 
 
-def _all_scores(spark: SparkSession, root: str) -> DataFrame:
-    rows = modelling_rows(spark, root)
+def _all_scores(spark: SparkSession, root: str, rows: ModellingRows) -> DataFrame:
     keep = ("source_row", "cancelled")
     # logistic: stepwise model
     design, encoded = _full_logistic(rows)
@@ -278,17 +301,20 @@ def _all_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def score_test_orders(spark: SparkSession, root: str) -> DataFrame:
     """Cancellation probability of every test order under the three models."""
-    return _all_scores(spark, root)
+    return _all_scores(spark, root, modelling_rows(spark, root))
 
 
 def model_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Test AUC and confusion counts of the three models at 0.9, 0.5, 0.2 and 1/6.
 
     Runs the whole job: modelling table, exact split, stepwise logistic model,
-    pruned tree, forest, and the five-fold CV of the numeric logistic model
-    (its errors are reported by ``cv_logistic_error``).
+    pruned tree, forest, and the five-fold cross-validation of the numeric
+    logistic model, whose error goes to the log.
     """
-    scores = _all_scores(spark, root).persist()
+    rows = modelling_rows(spark, root)
+    k, raw, adjusted = _cv_error(rows)
+    log.info("numeric logistic model, %d folds: squared error %.5f, adjusted %.5f", k, raw, adjusted)
+    scores = _all_scores(spark, root, rows).persist()
     cutoffs = (0.9, 0.5, 0.2, 1.0 / 6.0)
     sweep = evaluate.cutoff_sweep(scores, cutoffs, groups=("model",))
     aucs = [

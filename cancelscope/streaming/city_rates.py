@@ -15,14 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cancelscope.functions.labels import cancel_label
-from cancelscope.streaming.feed_stream import (
-    job_folder,
-    read_feed_stream,
-    run_to_end,
-    use_rocksdb_state,
-)
+from cancelscope.streaming.feed_stream import FILES_PER_BATCH, job_folder, read_feed_stream, run_to_end
 
 DELTA_SCHEMA = "city string, d_orders long, d_cancelled long"
+# keeps the state of all orders on disk rather than in executor memory
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_SCHEMA = "ts long, source_row long, city string, has_city boolean, label long"
 
 
@@ -78,18 +75,30 @@ def city_rate_stream(lines: DataFrame) -> DataFrame:
     )
 
 
-def stream_rate_by_city(spark: SparkSession, root: str) -> DataFrame:
-    """Final per-city rates after the stream has consumed the feed folder."""
-    use_rocksdb_state(spark)
-    out = job_folder(spark, "city-rates")
+def stream_rate_by_city(
+    spark: SparkSession, root: str, out: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Rates per city once the stream has consumed the feed's files.
+
+    State and rates are kept in ``out`` (a new folder if none is named); a
+    later run with the same ``out`` goes on where the last ended.
+    """
+    out = out or job_folder(spark, "city-rates")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/rates")
 
-    run_to_end(
-        city_rate_stream(read_feed_stream(spark, root)).writeStream.outputMode("complete").foreachBatch(write),
-        f"{out}/_checkpoint",
-    )
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, STATE_STORE)
+    try:
+        rates = city_rate_stream(read_feed_stream(spark, root, files_per_batch))
+        run_to_end(rates.writeStream.outputMode("complete").foreachBatch(write), f"{out}/_checkpoint")
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
     rates = spark.read.parquet(f"{out}/rates").where(F.col("n_orders") > 0)
     return rates.select(
         "city",

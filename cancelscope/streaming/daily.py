@@ -2,85 +2,66 @@
 
 An order day D closes two days after it ends, at D + 3 days 00:00 UTC: a
 line received before then is on time and counts towards the day, a line
-received later is late and goes to a side output (counted as ``n_late``).
-Because lateness is fixed by the line's own timestamps, a closed day's
-on-time counts can never change.  Copies of a line are dropped with state
-bounded by a watermark on arrival time; per-day state is one row per day.
+received later is late and is counted apart (``n_late``).  Because lateness is
+fixed by the line's own timestamps, a closed day's on-time counts can never
+change.  Every micro-batch stores its new lines once and adds one row per
+day to the running counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cancelscope.functions.dates import parse_mdy_date
 from cancelscope.functions.labels import cancel_label
-from cancelscope.streaming.feed_stream import job_folder, read_feed_stream, run_to_end
+from cancelscope.streaming.feed_stream import FILES_PER_BATCH, job_folder, read_feed_stream, run_to_end, store_new_lines
 
-DEDUP_DELAY = "2 days"
 CLOSE_AFTER_DAYS = 3
 MICROS_PER_DAY = 86_400 * 1_000_000
 
 
 def classified_lines(lines: DataFrame) -> DataFrame:
-    """Deduplicated lines with order day, label and on-time flag; no day means left out."""
-    deduped = lines.withWatermark("received_at", DEDUP_DELAY).dropDuplicates(
-        ["source_row", "received_at"]
-    )
+    """Lines with order day, label and on-time flag; lines without a day are left out."""
     day = F.to_date(parse_mdy_date("order_date"))
     close_at = (F.unix_date(day).cast("long") + F.lit(CLOSE_AFTER_DAYS)) * F.lit(MICROS_PER_DAY)
-    return (
-        deduped.select(
-            "source_row",
-            "received_at",
-            day.alias("order_day"),
-            cancel_label("delivery_status", "words").alias("cancelled"),
-            (F.unix_micros("received_at") < close_at).alias("on_time"),
-        )
-        .where(F.col("order_day").isNotNull())
-    )
-
-
-def daily_counts(lines: DataFrame) -> DataFrame:
-    c = classified_lines(lines)
-    return c.groupBy("order_day").agg(
-        F.count_if(F.col("on_time")).cast("bigint").alias("n_lines"),
-        F.sum(F.when(F.col("on_time"), F.col("cancelled")).otherwise(0)).cast("bigint").alias("n_cancelled"),
-        F.count_if(~F.col("on_time")).cast("bigint").alias("n_late"),
+    return lines.select(
+        "source_row",
+        "received_at",
+        day.alias("order_day"),
+        cancel_label("delivery_status", "words").alias("cancelled"),
+        (F.unix_micros("received_at") < close_at).alias("on_time"),
+    ).where(F.col("order_day").isNotNull())
+
+
+def day_counts(lines: DataFrame) -> DataFrame:
+    """On-time lines, cancellations among them and late lines per order day."""
+    return lines.groupBy("order_day").agg(
+        F.count_if("on_time").alias("n_lines"),
+        F.sum(F.when(F.col("on_time"), F.col("cancelled")).otherwise(0)).alias("n_cancelled"),
+        F.count_if(~F.col("on_time")).alias("n_late"),
     )
 
 
-def stream_daily_cancellations(spark: SparkSession, root: str) -> DataFrame:
-    """Final daily counts once the stream has consumed the feed folder.
+def stream_daily_cancellations(
+    spark: SparkSession, root: str, out: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Daily counts once the stream has consumed the feed's files.
 
-    The aggregation runs in update mode; each micro-batch writes the days it
-    changed to its own folder, and the final table keeps each day's row from
-    the latest batch.  Late lines also land in ``late/`` as a side output.
+    ``<out>/lines`` keeps the lines, the late ones with ``on_time`` false, and
+    ``<out>/days`` the counts that each micro-batch added.  A later run with
+    the same ``out`` goes on where the last ended.
     """
-    out = job_folder(spark, "daily")
+    out = out or job_folder(spark, "daily")
 
-    def write_days(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/days/batch={batch_id}")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = store_new_lines(batch, batch_id, f"{out}/lines")
+        day_counts(new).write.mode("overwrite").parquet(f"{out}/days/batch={batch_id}")
 
-    def write_late(batch: DataFrame, batch_id: int) -> None:
-        batch.where(~F.col("on_time")).write.mode("overwrite").parquet(f"{out}/late/batch={batch_id}")
-
-    stream = read_feed_stream(spark, root)
-    run_to_end(
-        daily_counts(stream).writeStream.outputMode("update").foreachBatch(write_days),
-        f"{out}/_checkpoint_days",
-    )
-    run_to_end(
-        classified_lines(read_feed_stream(spark, root)).writeStream.foreachBatch(write_late),
-        f"{out}/_checkpoint_late",
-    )
-    days = spark.read.parquet(f"{out}/days")
-    w = Window.partitionBy("order_day").orderBy(F.desc("batch"))
-    return (
-        days.withColumn("_r", F.row_number().over(w))
-        .where(F.col("_r") == 1)
-        .select("order_day", "n_lines", "n_cancelled", "n_late")
-    )
+    lines = classified_lines(read_feed_stream(spark, root, files_per_batch))
+    run_to_end(lines.writeStream.foreachBatch(write), f"{out}/_checkpoint")
+    sums = [F.sum(c).cast("bigint").alias(c) for c in ("n_lines", "n_cancelled", "n_late")]
+    return spark.read.parquet(f"{out}/days").groupBy("order_day").agg(*sums)
 
 
 STREAM_DAILY_CANCELLATIONS_SQL = """

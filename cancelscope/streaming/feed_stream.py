@@ -1,8 +1,9 @@
-"""The feed as a stream, and the running of a stream to completion."""
+"""The feed as a stream, the running of a stream to its end, and the log of new lines."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from cancelscope.operators.trees import scratch_dir
@@ -16,35 +17,49 @@ FEED_SCHEMA = StructType(
         *[StructField(c, StringType()) for c in FEED_TEXT_COLUMNS],
     ]
 )
+FILES_PER_BATCH = 200
 
 
-def read_feed_stream(
-    spark: SparkSession, folder: str, file_glob: str = "order_feed*.parquet", files_per_batch: int = 1
-) -> DataFrame:
-    """New Parquet feed files landing in ``folder`` as a stream of lines."""
+def read_feed_stream(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The feed's Parquet files as a stream of lines, as they arrive.
+
+    The feed may be one file, several, or a folder that files land in.
+    """
     return (
         spark.readStream.schema(FEED_SCHEMA)
-        .option("pathGlobFilter", file_glob)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
+        .parquet(f"{root.rstrip('/')}/order_feed*.parquet")
     )
 
 
 def job_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run's checkpoint and outputs, under the checkpoint dir."""
+    """A fresh folder for a stream's checkpoint and outputs, under the checkpoint dir."""
     return f"{scratch_dir(spark)}/{name}"
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keeps large keyed state on disk rather than in executor memory."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    if not spark.conf.get(key, None) or "HDFSBackedStateStoreProvider" in spark.conf.get(key):
-        spark.conf.set(
-            key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        )
-
-
 def run_to_end(writer, checkpoint: str) -> None:
     """Starts the query on the files present, waits until it has consumed them."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
+
+
+def store_new_lines(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """Adds the lines of a micro-batch that ``path`` doesn't hold yet, and returns them.
+
+    Copies of a line have the same received_at, so each is looked for among the
+    lines of its day of arrival only, however late it comes.  That takes no
+    state, and a batch that is run again after a stop replaces what it wrote.
+    """
+    spark = batch.sparkSession
+    lines = batch.dropDuplicates(["source_row"]).withColumns(
+        {"arrived": F.to_date("received_at"), "batch": F.lit(batch_id).cast("bigint")}
+    )
+    schema = lines.schema
+    if batch_id > 0:
+        days = [r["arrived"] for r in batch.select(F.to_date("received_at").alias("arrived")).distinct().collect()]
+        earlier = spark.read.schema(schema).parquet(path)
+        earlier = earlier.where(F.col("arrived").isin(days) & (F.col("batch") < batch_id)).select("source_row")
+        lines = lines.join(earlier, "source_row", "left_anti")
+    dealt = lines.repartition("arrived").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    dealt.partitionBy("batch", "arrived").parquet(path)
+    return spark.read.schema(schema).parquet(path).where(F.col("batch") == batch_id)

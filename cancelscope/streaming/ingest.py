@@ -11,25 +11,18 @@ from cancelscope.functions.casts import (
     strict_bigint,
     strict_double,
 )
-from cancelscope.streaming.feed_stream import job_folder, read_feed_stream, run_to_end
+from cancelscope.streaming.feed_stream import FILES_PER_BATCH, job_folder, read_feed_stream, run_to_end, store_new_lines
 
-# Copies of a line carry the same received_at, so deduplication state only
-# has to cover this much arrival-time disorder.
-DEDUP_DELAY = "2 days"
 
-
-def landing_stream(lines: DataFrame) -> DataFrame:
-    """Deduplicated lines with their landing verdict (``reason`` NULL when they land)."""
-    deduped = lines.withWatermark("received_at", DEDUP_DELAY).dropDuplicates(
-        ["source_row", "received_at"]
-    )
+def landing_verdicts(lines: DataFrame) -> DataFrame:
+    """Typed lines with their landing verdict (``reason`` NULL when they land)."""
     blank_id = F.col("order_id").isNull() | (F.trim("order_id") == "")
     reason = (
         F.when(blank_id, F.lit("blank order_id"))
         .when(~integer_text_ok("quantity"), F.lit("quantity not an integer"))
         .when(~decimal_text_ok("price"), F.lit("price not a decimal number"))
     )
-    return deduped.select(
+    return lines.select(
         "source_row",
         "order_id",
         "customer_id",
@@ -43,37 +36,31 @@ def landing_stream(lines: DataFrame) -> DataFrame:
     )
 
 
-def land_feed(spark: SparkSession, folder: str, out: str | None = None) -> str:
-    """Runs the landing stream over ``folder``; returns the output folder.
+def land_feed(spark: SparkSession, root: str, out: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> str:
+    """Lands the feed's new lines in ``out``; returns that folder (a new one if none is named).
 
-    Landed lines go to ``<out>/landed``, refused ones with their reason to
-    ``<out>/quarantine``; each micro-batch overwrites only its own
-    ``batch=<id>`` folder, so replaying a batch after a restart is harmless.
+    ``<out>/lines`` holds every line once: landed ones, and refused ones with
+    the reason.  A later run with the same ``out`` goes on where the last ended.
     """
     out = out or job_folder(spark, "ingest")
-    verdict = landing_stream(read_feed_stream(spark, folder))
+    verdicts = landing_verdicts(read_feed_stream(spark, root, files_per_batch))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        batch.where(F.col("reason").isNull()).drop("reason", "quantity_text", "price_text").write.mode(
-            "overwrite"
-        ).parquet(f"{out}/landed/batch={batch_id}")
-        batch.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
-            f"{out}/quarantine/batch={batch_id}"
-        )
-        batch.unpersist()
-
-    run_to_end(verdict.writeStream.foreachBatch(write), f"{out}/_checkpoint")
+        store_new_lines(batch, batch_id, f"{out}/lines")
+
+    run_to_end(verdicts.writeStream.foreachBatch(write), f"{out}/_checkpoint")
     return out
 
 
 LANDED_COLUMNS = ("source_row", "order_id", "customer_id", "received_at", "quantity", "price", "delivery_status")
 
 
-def stream_ingest_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Typed, deduplicated feed lines landed by the stream (quarantined ones left out)."""
-    out = land_feed(spark, root)
-    return spark.read.parquet(f"{out}/landed").select(*LANDED_COLUMNS)
+def stream_ingest_feed(
+    spark: SparkSession, root: str, out: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Typed feed lines landed by the stream, each once (quarantined ones left out)."""
+    lines = spark.read.parquet(f"{land_feed(spark, root, out, files_per_batch)}/lines")
+    return lines.where("reason IS NULL").select(*LANDED_COLUMNS)
 
 
 STREAM_INGEST_FEED_SQL = """
