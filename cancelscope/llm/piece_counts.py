@@ -26,7 +26,7 @@ from cancelscope.sources.tables import read_table
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # distinct words whose counts a task remembers
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 200_000
 
 
 def utf8_length(char: str) -> int:

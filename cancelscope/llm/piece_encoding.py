@@ -28,7 +28,7 @@ from cancelscope.sources.tables import read_table
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 # distinct words whose ids a task remembers
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 150_000
 # longer words are first cut where no piece can reach across
 LONG_WORD = 100
 NO_PAIR = np.iinfo(np.int32).max

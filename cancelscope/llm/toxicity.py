@@ -66,11 +66,21 @@ def feature_keys(texts: pa.Array, wanted: np.ndarray | None = None) -> np.ndarra
 
 
 def fit(examples: list[tuple[np.ndarray, int]], passes: int = PASSES) -> Model:
-    """FTRL-proximal over (feature slots, label 0 or 1), in the given order."""
-    size = 1 << BITS
-    if examples:
-        texts = np.bincount(np.concatenate([s for s, _ in examples]), minlength=size)
-        examples = [(np.append(s[texts[s] >= MIN_TEXTS], size), label) for s, label in examples]
+    """FTRL-proximal over (feature slots, label 0 or 1), in the given order.
+
+    ``examples`` is used up: its slots are replaced to save memory.
+    """
+    # only slots that enough texts have get a place in the arrays below
+    texts = np.zeros(1 << BITS, np.int32)
+    for slots, _ in examples:
+        texts[slots] += 1
+    kept = np.flatnonzero(texts >= MIN_TEXTS)
+    size = len(kept)
+    place = np.full(1 << BITS, -1, np.int32)
+    place[kept] = np.arange(size)
+    for i, (slots, label) in enumerate(examples):
+        own = place[slots]
+        examples[i] = (np.append(own[own >= 0], np.int32(size)), label)
     # the last slot is the constant term, which is not regularised
     z, n, l1 = np.zeros(size + 1), np.zeros(size + 1), np.full(size + 1, L1)
     l1[size] = 0.0
@@ -88,8 +98,8 @@ def fit(examples: list[tuple[np.ndarray, int]], passes: int = PASSES) -> Model:
             z[slots] = old_z + gradient - (np.sqrt(new_n) - np.sqrt(old_n)) / ALPHA * w
             n[slots] = new_n
     w = weights(z, n, l1)
-    kept = np.flatnonzero(w[:size])
-    return Model(kept, w[kept], float(w[size]))
+    used = np.flatnonzero(w[:size])
+    return Model(kept[used], w[used], float(w[size]))
 
 
 def score(texts: pa.Array, model: Model, table: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 # text bytes handled at once; the working arrays take about 60 times as much
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
