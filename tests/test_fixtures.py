@@ -184,7 +184,7 @@ def test_best_split_matches_brute_force(spark):
     rows = [("A", 1)] * 3 + [("A", 0)] * 7 + [("B", 1)] * 8 + [("B", 0)] * 2 + [("C", 1)] * 5 + [("C", 0)] * 5
     df = spark.createDataFrame(rows, "payment_method string, cancelled int")
     got = {r.payment_method: r.side for r in stumps.best_factor_split(df, "payment_method").collect()}
-    assert got == {"A": "left", "B": "right", "C": "left"} or got == {"A": "left", "B": "right", "C": "right"}
+    assert got == {"A": "left", "B": "right", "C": "left"}
 
 
 def test_most_frequent_levels_ties_and_nulls(spark):
