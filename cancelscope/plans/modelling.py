@@ -205,7 +205,7 @@ def tree_node_summary(spark: SparkSession, root: str) -> DataFrame:
 
 FOREST_TREES = 300
 # trees are fully grown, on about this many labelled training rows at most
-FOREST_TRAINING_ROWS = 5_000
+FOREST_TRAINING_ROWS = 2_500
 
 
 def _forest(spark: SparkSession, root: str, rows: ModellingRows | None = None):
