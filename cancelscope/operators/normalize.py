@@ -48,6 +48,10 @@ ORDER_COLUMNS = (
     "delivery_status",
 )
 
+# a restaurant table up to this size is sent to every task; what a row takes besides its name
+BROADCAST_BYTES = 64 << 20
+ROW_BYTES = 32
+
 
 def distinct_lines(feed: DataFrame, key: str = "source_row") -> DataFrame:
     """One row per feed line: copies sharing ``key`` collapse to one."""
@@ -121,11 +125,13 @@ def typed_order_columns(lines: DataFrame) -> list:
 def build_orders(feed: DataFrame, restaurants: DataFrame) -> DataFrame:
     """One order row per distinct feed line with ``restaurant_id`` for its name.
 
-    The restaurant dimension is small, so the join becomes a broadcast hash
-    join once adaptive execution has measured it; a NULL name gets a NULL key.
+    The restaurants are measured first.  Up to ``BROADCAST_BYTES`` they go to
+    every task, so the feed isn't shuffled by name; beyond that both sides
+    are, and adaptive execution splits hot names.  A NULL name gets a NULL key.
     """
-    lines = distinct_lines(feed)
-    joined = lines.join(restaurants, on="restaurant_name", how="left")
+    held = restaurants.agg(F.sum(F.octet_length("restaurant_name") + ROW_BYTES)).first()[0] or 0
+    side = F.broadcast(restaurants) if held <= BROADCAST_BYTES else restaurants
+    joined = distinct_lines(feed).join(side, on="restaurant_name", how="left")
     return joined.select(F.col("source_row"), *typed_order_columns(joined))
 
 
@@ -133,17 +139,17 @@ def latest_order_versions(feed: DataFrame) -> DataFrame:
     """Latest line of each order and the number of distinct lines it appears on.
 
     The latest line has the greatest ``received_at``, ties broken by the
-    greatest ``source_row``.  NULL and '' order ids are left out.  A single
-    shuffle on ``order_id``: the distinct line count is planned as a
-    partial aggregate over (order_id, source_row).
+    greatest ``source_row``.  NULL and '' order ids are left out.  Copies of a
+    line collapse first, so the second aggregate counts lines instead of
+    keeping sets of them; both combine before their shuffle.
     """
     keyed = feed.where(F.col("order_id").isNotNull() & (F.col("order_id") != ""))
-    latest = keyed.groupBy("order_id").agg(
-        F.max_by(
-            F.struct("source_row", "received_at", "delivery_status"),
-            F.struct("received_at", "source_row"),
-        ).alias("l"),
-        F.count_distinct("source_row").alias("n_lines"),
+    lines = keyed.groupBy("order_id", "source_row").agg(
+        F.max(F.struct("received_at", "delivery_status")).alias("v")
+    )
+    latest = lines.groupBy("order_id").agg(
+        F.max(F.struct("v.received_at", "source_row", "v.delivery_status")).alias("l"),
+        F.count("source_row").alias("n_lines"),
     )
     return latest.select(
         "order_id",

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Delivery statuses the order database expects, in lower case.
@@ -70,30 +70,28 @@ def unexpected_values(
     )
 
 
-def _key_violations(df: DataFrame, key: str) -> DataFrame:
-    """Rows whose key is NULL or shared with another row, as one count."""
-    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    return per_key.agg(
-        F.coalesce(
-            F.sum(F.when(F.col(key).isNull() | (F.col("n") > 1), F.col("n"))), F.lit(0)
-        ).alias("violations")
-    )
-
+def _rows_where(condition: Column, n: str) -> Column:
+    """Sum of the row counts ``n`` of the keys that meet a condition."""
+    return F.coalesce(F.sum(F.when(condition, F.col(n))), F.lit(0)).cast("bigint")
 
-def _shared_values(df: DataFrame, col: str) -> DataFrame:
-    """Rows whose non-NULL value equals another row's."""
-    per = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-    return per.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("violations"))
 
+def _rows_per_value(df: DataFrame, col: str, n: str = "n") -> DataFrame:
+    return df.groupBy(col).agg(F.count(F.lit(1)).alias(n))
 
-def _null_rows(df: DataFrame, col: str) -> DataFrame:
-    return df.agg(F.count_if(F.col(col).isNull()).alias("violations"))
 
+def _link_violations(parent: DataFrame, child: DataFrame, key: str) -> DataFrame:
+    """One row: parent rows with a NULL or shared key, child rows without key, orphans.
 
-def _orphan_count(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    parents = parent.where(F.col(key).isNotNull()).select(key).distinct()
-    orphans = child.where(F.col(key).isNotNull()).join(parents, on=key, how="left_anti")
-    return orphans.agg(F.count(F.lit(1)).alias("violations"))
+    Both tables are reduced to one row per key before they meet, so a hot
+    key costs no more than another and each table is read once.
+    """
+    both = _rows_per_value(parent, key, "held").join(_rows_per_value(child, key, "used"), key, "full")
+    no_key = F.col(key).isNull()
+    return both.agg(
+        _rows_where(no_key | (F.col("held") > 1), "held").alias("parent_key"),
+        _rows_where(no_key, "used").alias("null_key"),
+        _rows_where(~no_key & F.col("held").isNull(), "used").alias("orphans"),
+    )
 
 
 def constraint_report(tables: dict[str, DataFrame]) -> DataFrame:
@@ -103,24 +101,47 @@ def constraint_report(tables: dict[str, DataFrame]) -> DataFrame:
         tables["restaurants"],
         tables["orders"],
     )
+    named = F.col("restaurant_name").isNotNull()
+    names = _rows_per_value(restaurants, "restaurant_name").agg(
+        _rows_where(named & (F.col("n") > 1), "n").alias("shared"),
+        _rows_where(~named, "n").alias("null_name"),
+    )
+    order_ids = _rows_per_value(orders, "order_id").agg(
+        _rows_where(F.col("order_id").isNull() | (F.col("n") > 1), "n").alias("order_key")
+    )
+    # per one-row result: (column, table, rule)
     checks = [
-        ("customers", "primary_key", _key_violations(customers, "customer_id")),
-        ("restaurants", "primary_key", _key_violations(restaurants, "restaurant_id")),
-        ("restaurants", "unique_name", _shared_values(restaurants, "restaurant_name")),
-        ("restaurants", "not_null_name", _null_rows(restaurants, "restaurant_name")),
-        ("orders", "primary_key", _key_violations(orders, "order_id")),
-        ("orders", "not_null_customer_id", _null_rows(orders, "customer_id")),
-        ("orders", "not_null_restaurant_id", _null_rows(orders, "restaurant_id")),
-        ("orders", "fk_customer", _orphan_count(orders, customers, "customer_id")),
-        ("orders", "fk_restaurant", _orphan_count(orders, restaurants, "restaurant_id")),
+        (
+            _link_violations(customers, orders, "customer_id"),
+            ("parent_key", "customers", "primary_key"),
+            ("null_key", "orders", "not_null_customer_id"),
+            ("orphans", "orders", "fk_customer"),
+        ),
+        (
+            _link_violations(restaurants, orders, "restaurant_id"),
+            ("parent_key", "restaurants", "primary_key"),
+            ("null_key", "orders", "not_null_restaurant_id"),
+            ("orphans", "orders", "fk_restaurant"),
+        ),
+        (names, ("shared", "restaurants", "unique_name"), ("null_name", "restaurants", "not_null_name")),
+        (order_ids, ("order_key", "orders", "primary_key")),
     ]
     parts = [
-        df.select(
-            F.lit(t).alias("table_name"),
-            F.lit(r).alias("rule"),
-            F.col("violations").cast("bigint").alias("violations"),
+        found.select(
+            F.inline(
+                F.array(
+                    *[
+                        F.struct(
+                            F.lit(table).alias("table_name"),
+                            F.lit(rule).alias("rule"),
+                            F.col(column).alias("violations"),
+                        )
+                        for column, table, rule in rules
+                    ]
+                )
+            )
         )
-        for t, r, df in checks
+        for found, *rules in checks
     ]
     return reduce(DataFrame.unionByName, parts)
 
