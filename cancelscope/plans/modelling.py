@@ -2,13 +2,14 @@
 
 All models train on the exact 70% split of the modelling table (seed 1)
 and are scored on the other 30%.  The modelling table is persisted once per
-job because every fit reads it repeatedly.
+job because every fit reads it repeatedly.  Jobs whose result is a small local
+table release what they persisted when they end.
 """
 
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,10 +31,24 @@ log = logging.getLogger(__name__)
 
 @dataclass
 class ModellingRows:
+    """The split modelling table; as a context it releases all persisted frames at its end."""
+
     table: DataFrame
     train: DataFrame
     test: DataFrame
     levels: dict
+    held: list[DataFrame] = field(default_factory=list)
+
+    def persisted(self, df: DataFrame) -> DataFrame:
+        self.held.append(df.persist())
+        return df
+
+    def __enter__(self) -> ModellingRows:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        for df in self.held:
+            df.unpersist()
 
 
 def modelling_rows(spark: SparkSession, root: str, seed: int = 1) -> ModellingRows:
@@ -43,7 +58,7 @@ def modelling_rows(spark: SparkSession, root: str, seed: int = 1) -> ModellingRo
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
     levels = encoding.factor_levels(split)
-    return ModellingRows(split, train, test, levels)
+    return ModellingRows(split, train, test, levels, [table, split])
 
 
 def encode_model_features(spark: SparkSession, root: str) -> DataFrame:
@@ -58,23 +73,23 @@ def encode_model_features(spark: SparkSession, root: str) -> DataFrame:
 
 def _full_logistic(rows: ModellingRows):
     design = encoding.dummy_design(rows.levels)
-    encoded = design.apply(rows.train, ("source_row", "cancelled")).persist()
+    encoded = rows.persisted(design.apply(rows.train, ("source_row", "cancelled")))
     return design, encoded
 
 
 def fit_logistic_full(spark: SparkSession, root: str) -> DataFrame:
     """Unpenalized logistic regression on the twelve terms over training rows."""
-    rows = modelling_rows(spark, root)
-    design, encoded = _full_logistic(rows)
-    fit = logistic.fit_logistic(encoded, design)
+    with modelling_rows(spark, root) as rows:
+        design, encoded = _full_logistic(rows)
+        fit = logistic.fit_logistic(encoded, design)
     return logistic.coefficient_table(fit, spark)
 
 
 def stepwise_logistic_aic(spark: SparkSession, root: str) -> DataFrame:
     """Backward AIC selection of whole terms; one row per step."""
-    rows = modelling_rows(spark, root)
-    design, encoded = _full_logistic(rows)
-    _, trace = logistic.stepwise_aic(encoded, design)
+    with modelling_rows(spark, root) as rows:
+        design, encoded = _full_logistic(rows)
+        _, trace = logistic.stepwise_aic(encoded, design)
     return logistic.trace_table(trace, spark)
 
 
@@ -86,7 +101,8 @@ def _cv_error(rows: ModellingRows) -> tuple[int, float, float]:
 
 def cv_logistic_error(spark: SparkSession, root: str) -> DataFrame:
     """Raw and adjusted 5-fold CV squared error of the numeric-only logistic model."""
-    k, raw, adjusted = _cv_error(modelling_rows(spark, root))
+    with modelling_rows(spark, root) as rows:
+        k, raw, adjusted = _cv_error(rows)
     schema = StructType(
         [
             StructField("k", IntegerType()),
@@ -121,10 +137,9 @@ class TreeJob:
     tree: object
 
 
-def _tree_job(spark: SparkSession, root: str) -> TreeJob:
-    rows = modelling_rows(spark, root)
+def _tree_job(rows: ModellingRows) -> TreeJob:
     design = encoding.index_design(rows.levels)
-    train = design.apply(rows.train, TREE_KEEP).persist()
+    train = rows.persisted(design.apply(rows.train, TREE_KEEP))
     cols = design.names()
     tree = trees.fit_tree(train, cols, rows.levels)
     return TreeJob(rows, cols, train, tree)
@@ -166,15 +181,16 @@ def _pruned(job: TreeJob):
 
 def fit_cart_tree(spark: SparkSession, root: str) -> DataFrame:
     """Grow the Gini tree (min 20 rows to split, 7 per leaf, depth 30); one row per node."""
-    job = _tree_job(spark, root)
-    rows = trees.node_summary(job.tree, set(), job.train, job.cols)
-    return spark.createDataFrame(rows, NODE_SCHEMA)
+    with modelling_rows(spark, root) as rows:
+        job = _tree_job(rows)
+        nodes = trees.node_summary(job.tree, set(), job.train, job.cols)
+    return spark.createDataFrame(nodes, NODE_SCHEMA)
 
 
 def tree_cp_table(spark: SparkSession, root: str) -> DataFrame:
     """(cp, nsplit, rel_error, xerror, xstd) per nested subtree, 10-fold cross-validated."""
-    job = _tree_job(spark, root)
-    table = _cp_table(job)
+    with modelling_rows(spark, root) as rows:
+        table = _cp_table(_tree_job(rows))
     return spark.createDataFrame([(float(a), int(b), float(c), float(d), e) for a, b, c, d, e in table], CP_SCHEMA)
 
 
@@ -183,11 +199,12 @@ def prune_tree_min_xerror(spark: SparkSession, root: str) -> DataFrame:
 
     One row per node of the pruned tree, with the chosen cp and split count.
     """
-    job = _tree_job(spark, root)
-    _, cp, pruned = _pruned(job)
-    rows = trees.node_summary(job.tree, pruned, job.train, job.cols)
+    with modelling_rows(spark, root) as rows:
+        job = _tree_job(rows)
+        _, cp, pruned = _pruned(job)
+        nodes = trees.node_summary(job.tree, pruned, job.train, job.cols)
     nsplit = trees.n_splits(job.tree, pruned)
-    df = spark.createDataFrame(rows, NODE_SCHEMA)
+    df = spark.createDataFrame(nodes, NODE_SCHEMA)
     return df.select(
         "node_id", "rule", "n", "is_leaf", F.lit(float(cp)).alias("cp"), F.lit(nsplit).alias("nsplit")
     )
@@ -195,10 +212,11 @@ def prune_tree_min_xerror(spark: SparkSession, root: str) -> DataFrame:
 
 def tree_node_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per node of the pruned tree: rule, rows, share, rate and predicted class."""
-    job = _tree_job(spark, root)
-    _, _, pruned = _pruned(job)
-    rows = trees.node_summary(job.tree, pruned, job.train, job.cols)
-    return spark.createDataFrame(rows, NODE_SCHEMA)
+    with modelling_rows(spark, root) as rows:
+        job = _tree_job(rows)
+        _, _, pruned = _pruned(job)
+        nodes = trees.node_summary(job.tree, pruned, job.train, job.cols)
+    return spark.createDataFrame(nodes, NODE_SCHEMA)
 
 
 # --------------------------------------------------------------------- forest
@@ -208,26 +226,26 @@ FOREST_TREES = 300
 FOREST_TRAINING_ROWS = 2_500
 
 
-def _forest(spark: SparkSession, root: str, rows: ModellingRows | None = None):
-    rows = rows or modelling_rows(spark, root)
+def _forest(spark: SparkSession, root: str, rows: ModellingRows):
     raw = features.modelling_base(read_feed(spark, root)).dropDuplicates(["source_row"])
-    raw_train = raw.join(rows.train.select("source_row"), on="source_row", how="left_semi").persist()
+    raw_train = rows.persisted(raw.join(rows.train.select("source_row"), on="source_row", how="left_semi"))
     completed = features.rough_impute(raw_train)
     share = min(1.0, FOREST_TRAINING_ROWS / max(1, raw_train.count()))
     completed = completed.where(F.pmod(F.xxhash64("source_row"), F.lit(1_000_000)) < F.lit(int(1_000_000 * share)))
     design = encoding.index_design(rows.levels)
-    train = design.apply(completed, TREE_KEEP).persist()
+    train = rows.persisted(design.apply(completed, TREE_KEEP))
     per_split = forest.candidate_terms(len(features.NUMERIC_TERMS))
     fitted = forest.fit_forest(
         train, design.names(), rows.levels, n_trees=FOREST_TREES, per_split=per_split
     )
     test = design.apply(rows.test, TREE_KEEP)
-    return rows, design, fitted, test
+    return design, fitted, test
 
 
 def fit_random_forest(spark: SparkSession, root: str) -> DataFrame:
     """A 300-tree bootstrap forest (two terms per split); one row per tree with its size."""
-    _, _, fitted, _ = _forest(spark, root)
+    with modelling_rows(spark, root) as rows:
+        _, fitted, _ = _forest(spark, root, rows)
     return fitted.leaves.groupBy(F.col("treeID").alias("tree_id")).agg(
         F.count(F.lit(1)).cast("bigint").alias("n_leaves"),
         F.avg("vote").alias("share_cancelled_leaves"),
@@ -236,7 +254,7 @@ def fit_random_forest(spark: SparkSession, root: str) -> DataFrame:
 
 def forest_votes_by_order(spark: SparkSession, root: str) -> DataFrame:
     """Every tree's vote and the share of votes for cancellation, per test order."""
-    _, _, fitted, test = _forest(spark, root)
+    _, fitted, test = _forest(spark, root, modelling_rows(spark, root))
     rows = features.modelling_base(read_feed(spark, root)).dropDuplicates(["source_row"])
     total = F.aggregate("votes", F.lit(0), lambda n, vote: n + vote)
     votes = forest.tree_votes(fitted, test, TREE_KEEP)
@@ -251,9 +269,10 @@ def forest_votes_by_order(spark: SparkSession, root: str) -> DataFrame:
 
 def forest_variable_importance(spark: SparkSession, root: str) -> DataFrame:
     """Per term: held-out permutation accuracy drop and Gini importance with its rank."""
-    rows, design, fitted, test = _forest(spark, root)
-    terms = {t: name for t, _, name, _ in design.columns}
-    out = forest.importance(fitted, test.persist(), terms)
+    with modelling_rows(spark, root) as rows:
+        design, fitted, test = _forest(spark, root, rows)
+        terms = {t: name for t, _, name, _ in design.columns}
+        out = forest.importance(fitted, rows.persisted(test), terms)
     df = spark.createDataFrame(
         out,
         StructType(
@@ -278,15 +297,12 @@ def _all_scores(spark: SparkSession, root: str, rows: ModellingRows) -> DataFram
     best, _ = logistic.stepwise_aic(encoded, design)
     s_log = logistic.score_logistic(best, rows.test, keep)
     # tree: cancelled share of training rows in the pruned leaf
-    tdesign = encoding.index_design(rows.levels)
-    ttrain = tdesign.apply(rows.train, TREE_KEEP).persist()
-    cols = tdesign.names()
-    tree = trees.fit_tree(ttrain, cols, rows.levels)
-    job = TreeJob(rows, cols, ttrain, tree)
+    job = _tree_job(rows)
     _, _, pruned = _pruned(job)
-    s_tree = trees.score_rows(tree, pruned, ttrain, tdesign.apply(rows.test, TREE_KEEP), cols, keep)
+    encoded_test = encoding.index_design(rows.levels).apply(rows.test, TREE_KEEP)
+    s_tree = trees.score_rows(job.tree, pruned, job.train, encoded_test, job.cols, keep)
     # forest: share of trees voting cancelled
-    _, _, fitted, test = _forest(spark, root, rows)
+    _, fitted, test = _forest(spark, root, rows)
     s_forest = forest.vote_share(fitted, test, keep)
     parts = [
         s_log.select(F.lit("logistic").alias("model"), *keep, "score"),
@@ -311,27 +327,30 @@ def model_comparison(spark: SparkSession, root: str) -> DataFrame:
     pruned tree, forest, and the five-fold cross-validation of the numeric
     logistic model, whose error goes to the log.
     """
-    rows = modelling_rows(spark, root)
-    k, raw, adjusted = _cv_error(rows)
-    log.info("numeric logistic model, %d folds: squared error %.5f, adjusted %.5f", k, raw, adjusted)
-    scores = _all_scores(spark, root, rows).persist()
-    cutoffs = (0.9, 0.5, 0.2, 1.0 / 6.0)
-    sweep = evaluate.cutoff_sweep(scores, cutoffs, groups=("model",))
-    aucs = [
-        evaluate.roc_auc(scores.where(F.col("model") == m)).select(
-            F.lit(m).alias("model"), F.coalesce("auc_auto", F.lit(0.5)).alias("auc")
+    with modelling_rows(spark, root) as rows:
+        k, raw, adjusted = _cv_error(rows)
+        log.info("numeric logistic model, %d folds: squared error %.5f, adjusted %.5f", k, raw, adjusted)
+        scores = rows.persisted(_all_scores(spark, root, rows))
+        cutoffs = (0.9, 0.5, 0.2, 1.0 / 6.0)
+        sweep = evaluate.cutoff_sweep(scores, cutoffs, groups=("model",))
+        aucs = [
+            evaluate.roc_auc(scores.where(F.col("model") == m)).select(
+                F.lit(m).alias("model"), F.coalesce("auc_auto", F.lit(0.5)).alias("auc")
+            )
+            for m in ("logistic", "tree", "forest")
+        ]
+        auc = aucs[0].unionByName(aucs[1]).unionByName(aucs[2])
+        compared = sweep.join(auc, on="model").select(
+            "model",
+            "cutoff",
+            "auc",
+            "tp",
+            "fp",
+            "fn",
+            "tn",
+            "error_rate",
+            (F.lit(5) * F.col("fn") + F.col("fp")).cast("bigint").alias("cost"),
         )
-        for m in ("logistic", "tree", "forest")
-    ]
-    auc = aucs[0].unionByName(aucs[1]).unionByName(aucs[2])
-    return sweep.join(auc, on="model").select(
-        "model",
-        "cutoff",
-        "auc",
-        "tp",
-        "fp",
-        "fn",
-        "tn",
-        "error_rate",
-        (F.lit(5) * F.col("fn") + F.col("fp")).cast("bigint").alias("cost"),
-    )
+        # one row per model and cutoff
+        found = compared.collect()
+    return spark.createDataFrame(found, compared.schema)
