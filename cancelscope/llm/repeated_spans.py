@@ -18,7 +18,11 @@ found with a Burrows-Wheeler transform per shard of the corpus:
 
 Of copies of a whole text one is searched, in two places, and of equal pieces of
 text around an anchor two.  So large groups of copies cost no more than pairs.
-A task holds the different pieces around one anchor, some 280 bytes each.
+
+A task holds all pieces around an anchor, some 280 bytes each.  Anchors that
+occur too often for that are *crowded*, for example where a passage that many
+documents share borders on their own text.  Strings around them are told apart
+by a 64-bit hash of the whole string, and Spark counts the hashes.
 """
 
 from __future__ import annotations
@@ -27,7 +31,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cancelscope.llm.shared import lookup, stored
@@ -36,7 +41,7 @@ from cancelscope.sources.tables import read_table
 
 LENGTH = 200
 BLOCK = 48
-# bytes of text whose suffixes a task sorts at once (a single anchor may bring more)
+# bytes of text whose suffixes a task sorts at once (the last anchor may bring as much again)
 SHARD_BYTES = 1 << 21
 PLACE = np.uint64((1 << 28) - 1)
 
@@ -78,6 +83,14 @@ def window_anchors(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.nd
     return first, last, hashed[(least[first] & PLACE).astype(np.int64)]
 
 
+def string_hashes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """One hash for each string of ``length`` bytes that begins at ``starts``."""
+    up, down = powers(len(data))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up, out=sums[1:])
+    return mix((sums[starts + length] - sums[starts]) * down[starts])
+
+
 def suffix_order(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, int]:
     """All suffixes sorted by their first ``depth`` symbols at least.
 
@@ -177,29 +190,45 @@ def _find_anchors(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
 
 
 def _cut_pieces(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The text around each wanted anchor: all strings that have it, as one piece."""
+    """The text around each wanted anchor: all strings that have it, as one piece.
+
+    Around crowded anchors the strings' hashes take the place of the piece, and
+    the rows are dealt by where they lie.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             data, at = text_bytes(part.column("text"))
             first, last, anchors = window_anchors(data, at, length)
-            owner = np.searchsorted(at, first, side="right") - 1
-            wanted = part.column("anchors")
-            values = wanted.flatten().to_numpy().view(np.uint64)
             # an anchor wanted in one text of the slice is worth a look in all of them
-            kept = np.isin(anchors, values)
-            first, last, anchors, owner = first[kept], last[kept] + length - 1, anchors[kept], owner[kept]
-            raw = data.tobytes()
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(anchors.view(np.int64)),
-                    part.column("text_key").take(pa.array(owner)),
-                    part.column("copied").take(pa.array(owner)),
-                    pa.array(first - at[owner], pa.int64()),
-                    pa.array([raw[a:b] for a, b in zip(first.tolist(), last.tolist())], pa.binary()),
-                ],
-                names=["anchor", "text_key", "copied", "start", "piece"],
+            wanted, crowded = (
+                np.isin(anchors, part.column(c).flatten().to_numpy().view(np.uint64)) for c in ("anchors", "crowded")
             )
+            raw = data.tobytes()
+            for kept, is_crowded in ((wanted, False), (crowded, True)):
+                begin, end = first[kept], last[kept]
+                owner = np.searchsorted(at, begin, side="right") - 1
+                text_key, start = part.column("text_key").take(pa.array(owner)), begin - at[owner]
+                if is_crowded:
+                    sizes = end - begin
+                    bounds = np.concatenate([[0], np.cumsum(sizes)])
+                    starts = np.arange(bounds[-1]) + np.repeat(begin - bounds[:-1], sizes)
+                    hashes = pa.array(string_hashes(data, starts, length).view(np.int64))
+                    shard = text_key.to_numpy() ^ start
+                    pieces = pa.nulls(len(begin), pa.binary())
+                    strings = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), hashes)
+                else:
+                    shard = anchors[kept].view(np.int64)
+                    ends = (end + length - 1).tolist()
+                    pieces = pa.array([raw[a:b] for a, b in zip(begin.tolist(), ends)], pa.binary())
+                    strings = pa.nulls(len(begin), pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(shard), text_key, part.column("copied").take(pa.array(owner)),
+                        pa.array(start, pa.int64()), pieces, strings,
+                    ],
+                    names=["shard", "text_key", "copied", "start", "piece", "strings"],
+                )
 
     return run
 
@@ -224,19 +253,31 @@ def _repeats_in(pieces: dict[bytes, list[tuple[int, int, bool]]], length: int) -
                 firsts.append(start + a)
                 lasts.append(start + b + length - 1)
     return pa.RecordBatch.from_arrays(
-        [pa.array(keys, pa.int64()), pa.array(firsts, pa.int64()), pa.array(lasts, pa.int64())],
-        names=["text_key", "first", "last"],
+        [
+            pa.array(keys, pa.int64()), pa.array(firsts, pa.int64()), pa.array(lasts, pa.int64()),
+            pa.nulls(len(keys), pa.bool_()), pa.nulls(len(keys), pa.list_(pa.int64())),
+        ],
+        names=["text_key", "first", "last", "copied", "strings"],
     )
 
 
 def _search_shard(length: int, shard_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Searches rows sorted by anchor, some anchors at a time."""
+    """Searches rows sorted by anchor, some anchors at a time; rows with hashes pass through."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces: dict[bytes, list[tuple[int, int, bool]]] = {}
         held, current = 0, None
         for batch in batches:
-            for anchor, key, copied, start, piece in zip(*(c.to_pylist() for c in batch.columns)):
+            hashed = batch.filter(pc.is_valid(batch.column("strings")))
+            if hashed.num_rows:
+                first, strings = hashed.column("start"), hashed.column("strings")
+                last = pc.add(first, pc.add(pc.list_value_length(strings), length - 1)).cast(pa.int64())
+                yield pa.RecordBatch.from_arrays(
+                    [hashed.column("text_key"), first, last, hashed.column("copied"), strings],
+                    names=["text_key", "first", "last", "copied", "strings"],
+                )
+            whole = batch.filter(pc.is_valid(batch.column("piece")))
+            for anchor, key, copied, start, piece in zip(*(c.to_pylist() for c in whole.columns[:5])):
                 if anchor != current:
                     if held > shard_bytes:
                         yield _repeats_in(pieces, length)
@@ -251,11 +292,63 @@ def _search_shard(length: int, shard_bytes: int) -> Callable[[Iterator[pa.Record
     return run
 
 
+def _crowded_spans(hashed: DataFrame, length: int) -> DataFrame:
+    """(text_key, spans) of the repeated strings among (text_key, first, copied, strings).
+
+    Equal lists of strings are looked at once, so a passage costs its length
+    and not that of all its copies.
+    """
+    lists = stored(
+        hashed.groupBy("strings")
+        .agg(((F.count("*") > 1) | F.bool_or("copied")).alias("twice"))
+        .withColumn("list_key", F.xxhash64("strings"))
+    )
+    each = lists.select("list_key", "twice", F.posexplode("strings").alias("at", "string"))
+    counts = each.groupBy("string").agg(F.sum(F.when(F.col("twice"), 2).otherwise(1)).alias("n"))
+    repeated = lookup(stored(counts.where("n > 1").select("string")))
+    places = each.join(repeated, "string").groupBy("list_key").agg(F.array_sort(F.collect_list("at")).alias("at"))
+    # neighbouring strings make one span
+    opens = F.filter("at", lambda x, i: ~F.get("at", i - 1).eqNullSafe(x - 1))
+    closes = F.filter("at", lambda x, i: ~F.get("at", i + 1).eqNullSafe(x + 1))
+    runs = stored(places.select("list_key", F.arrays_zip(opens.alias("a"), closes.alias("b")).alias("runs")))
+    # a text may have one list at very many places
+    lies = hashed.groupBy("text_key", F.xxhash64("strings").alias("list_key")).agg(F.collect_list("first").alias("firsts"))
+    found = lies.join(lookup(runs, 2 * F.size("runs")), "list_key")
+
+    def moved(first: Column) -> Column:
+        return F.transform(
+            "runs", lambda run: F.struct((first + run["a"]).alias("first"), (first + run["b"] + length).alias("last"))
+        )
+
+    return found.select("text_key", F.flatten(F.transform("firsts", moved)).alias("spans"))
+
+
+def _merge_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Joins the overlapping and touching spans of each text."""
+    for batch in batches:
+        spans = batch.column("spans")
+        values = spans.flatten()
+        # texts are set apart, so that one pass serves them all
+        apart = np.repeat(np.arange(len(spans)), pc.list_value_length(spans).to_numpy()) << 32
+        first, last = (values.field(c).to_numpy() + apart for c in ("first", "last"))
+        order = np.argsort(first)
+        first, last = first[order], np.maximum.accumulate(last[order])
+        opens = np.ones(len(first), dtype=bool)
+        opens[1:] = first[1:] > last[:-1]
+        first, last = first[opens], last[np.append(opens[1:], True)[: len(last)]]
+        bounds = np.searchsorted(first, np.arange(len(spans) + 1) << 32)
+        merged = pa.StructArray.from_arrays([pa.array(x & 0xFFFFFFFF) for x in (first, last)], names=["first", "last"])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("text_key"), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), merged)],
+            names=["text_key", "spans"],
+        )
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """(text_key, spans) per text with repeated strings, of a table (id, text, text_key).
 
-    ``spans`` are structs (first, last) of byte offsets, ``last`` exclusive;
-    they may overlap.
+    ``spans`` are structs (first, last) of byte offsets, ``last`` exclusive,
+    in reading order and apart from each other.
     """
     id_type = docs.schema["id"].dataType.simpleString()
     found = stored(
@@ -264,19 +357,36 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, shard_bytes: int = SHA
         )
     )
     anchors = found.select("text_key", F.explode("anchors").alias("anchor"))
-    repeated = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
-    wanted = anchors.join(repeated, "anchor").groupBy("text_key").agg(F.collect_set("anchor").alias("anchors"))
+    most = shard_bytes // (4 * length)
+    repeated = anchors.groupBy("anchor").count().where("count > 1").select("anchor", (F.col("count") > most).alias("many"))
+    wanted = anchors.join(repeated, "anchor").groupBy("text_key").agg(
+        F.collect_set(F.when(~F.col("many"), F.col("anchor"))).alias("anchors"),
+        F.collect_set(F.when(F.col("many"), F.col("anchor"))).alias("crowded"),
+    )
     one = found.groupBy("text_key").agg(F.min("id").alias("_id"), (F.count("*") > 1).alias("copied"))
     wanted = stored(wanted.join(one, "text_key")).withColumnRenamed("text_key", "_key")
     same = (F.col("text_key") == F.col("_key")) & F.col("id").eqNullSafe(F.col("_id"))
     pieces = (
-        docs.join(lookup(wanted, F.size("anchors")), same)
-        .select("text_key", "copied", "anchors", "text")
-        .mapInArrow(_cut_pieces(length), "anchor bigint, text_key bigint, copied boolean, start bigint, piece binary")
+        docs.join(lookup(wanted, F.size("anchors") + F.size("crowded")), same)
+        .select("text_key", "copied", "anchors", "crowded", "text")
+        .mapInArrow(
+            _cut_pieces(length),
+            "shard bigint, text_key bigint, copied boolean, start bigint, piece binary, strings array<bigint>",
+        )
+    )
+    shards = pieces.repartition("shard").sortWithinPartitions("shard")
+    searched = stored(
+        shards.mapInArrow(
+            _search_shard(length, shard_bytes),
+            "text_key bigint, first bigint, last bigint, copied boolean, strings array<bigint>",
+        )
     )
-    shards = pieces.repartition("anchor").sortWithinPartitions("anchor")
-    spans = shards.mapInArrow(_search_shard(length, shard_bytes), "text_key bigint, first bigint, last bigint")
-    return spans.groupBy("text_key").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    spans = searched.where("strings IS NULL").groupBy("text_key").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    hashed = searched.where("strings IS NOT NULL")
+    if not hashed.isEmpty():
+        spans = spans.unionByName(_crowded_spans(hashed, length))
+    spans = spans.groupBy("text_key").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    return spans.mapInArrow(_merge_spans, "text_key bigint, spans array<struct<first:bigint,last:bigint>>")
 
 
 def _drop_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

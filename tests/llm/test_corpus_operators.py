@@ -12,6 +12,8 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -138,6 +140,33 @@ def test_repeated_spans_equal_a_count_of_all_strings(docs, nothing):
     assert repeated_spans.drop_repeated_spans(nothing).collect() == []
 
 
+def test_a_passage_of_many_documents_is_dealt_to_many_tasks(spark, monkeypatch):
+    length, rnd = 60, random.Random(9)
+    passage = _prose(rnd, 40)
+    texts = [f"{_prose(rnd, 12)} {passage} {_prose(rnd, 12)}" for _ in range(300)]
+    search = repeated_spans._search_shard
+
+    def bounded(length, shard_bytes):
+        def run(batches):
+            table = pa.Table.from_batches(batches)
+            pieces = table.filter(pc.is_valid(table["piece"])) if table.num_rows else table
+            around = Counter(pieces.column(0).to_pylist())
+            assert max(around.values(), default=0) * length <= shard_bytes
+            yield from search(length, shard_bytes)(iter(table.to_batches()))
+
+        return run
+
+    monkeypatch.setattr(repeated_spans, "_search_shard", bounded)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    seen = Counter(t[k : k + length] for t in texts for k in range(len(t) - length + 1))
+    found = repeated_spans.drop_repeated_spans(table, length=length, shard_bytes=6000).collect()
+    assert len(found) == len(texts)
+    for row in found:
+        text = texts[row["row"]["doc_id"]]
+        gone = {k + i for k in range(len(text) - length + 1) if seen[text[k : k + length]] > 1 for i in range(length)}
+        assert bytes(row["kept"]).decode() == "".join(c for i, c in enumerate(text) if i not in gone)
+
+
 def test_mix_takes_near_the_targets_and_reruns_agree(spark, docs, nothing):
     rows = [(i, "w " * (1 + i % 5), f"s{i % 4}", "r", "i", 7) for i in range(4000)]
     many = spark.createDataFrame(rows, SCHEMA)
