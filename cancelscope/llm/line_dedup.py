@@ -4,9 +4,8 @@ Within a site, the number of pages that contain a line is divided by the
 number of the site's pages.  Lines above a boilerplate ratio are menus,
 headers and notices, and go from all of the site's pages.
 
-Pages are told apart by their text, so that copies of one page count once.
-A page that consists mostly of such lines is not boilerplate around a text
-but a copied page; it is left whole, for the removal of near-duplicates.
+Copies and near-copies of a page count as one page, so that the text of a page
+that a site has many times is not taken for boilerplate.
 """
 
 from __future__ import annotations
@@ -14,14 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cancelscope.llm.near_duplicates import near_duplicates
 from cancelscope.llm.shared import lookup, stored
 from cancelscope.sources.tables import read_table
 
 BOILERPLATE_RATIO = 0.05
 # a line on fewer pages is never boilerplate, so that small sites keep their text
 MIN_PAGES = 4
-# pages that would lose more than this share of their characters stay whole
-MAX_LOSS = 0.5
 
 
 def _lines(text: Column) -> Column:
@@ -40,6 +38,9 @@ def boilerplate_lines(
     A site has at most (lines per page / ratio) of them.
     """
     hashed = pages.where("text IS NOT NULL").select("site", "text", F.xxhash64("text").alias("page"))
+    alike = near_duplicates(hashed.select("page", "text"), "page").where("doc_id <> component_id")
+    alike = lookup(stored(alike.select(F.col("doc_id").alias("page"), F.col("component_id").alias("_first")).distinct()), 2)
+    hashed = hashed.join(alike, "page", "left").select("site", "text", F.coalesce("_first", "page").alias("page"))
     totals = hashed.select("site", "page").distinct().groupBy("site").agg(F.count("*").alias("total"))
     filled = F.filter(_lines(F.col("text")), lambda line: F.trim(line) != "")
     keys = F.array_distinct(F.transform(filled, _line_key))
@@ -65,7 +66,6 @@ def drop_boilerplate(
     text: str = "text",
     ratio: float = BOILERPLATE_RATIO,
     min_pages: int = MIN_PAGES,
-    max_loss: float = MAX_LOSS,
 ) -> DataFrame:
     """(row, text, n_dropped) per row of ``docs``: its columns, the cleaned text, lines dropped.
 
@@ -78,11 +78,10 @@ def drop_boilerplate(
     joined = rows.join(found, F.col("site").eqNullSafe(F.col("_site")), "left")
     kept = F.filter(_lines(F.col("text")), lambda line: ~F.array_contains("lines", _line_key(line)))
     cut = joined.withColumn("kept", F.when(F.col("lines").isNotNull(), kept))
-    cleaned = F.array_join("kept", "\n")
-    is_cut = F.coalesce(F.length(cleaned) >= F.lit(1 - max_loss) * F.length("text"), F.lit(False))
+    is_cut = F.col("kept").isNotNull()
     return cut.select(
         "row",
-        F.when(is_cut, cleaned).otherwise(F.col("text")).alias("text"),
+        F.when(is_cut, F.array_join("kept", "\n")).otherwise(F.col("text")).alias("text"),
         F.when(is_cut, F.size(_lines(F.col("text"))) - F.size("kept")).otherwise(0).alias("n_dropped"),
     )
 

@@ -213,6 +213,18 @@ def test_lines_on_many_pages_of_a_site_go(spark, nothing):
     assert line_dedup.drop_boilerplate(nothing).collect() == []
 
 
+def test_short_pages_lose_a_long_notice_and_copied_pages_keep_their_text(spark):
+    rnd = random.Random(5)
+    notice, story = _prose(rnd, 15), [_prose(rnd, 12) for _ in range(20)]
+    rows = [(i, f"{notice}\n{_prose(rnd, 6)}", "a") for i in range(40)]
+    for i in range(20):
+        copy = [*story[:i], story[i] + " edited", *story[i + 1 :]]
+        rows.append((40 + i, "\n".join(copy), "a"))
+    pages = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    got = {r["row"]["doc_id"]: r["text"] for r in line_dedup.drop_boilerplate(pages).collect()}
+    assert got == {i: t.removeprefix(notice + "\n") for i, t, _ in rows}
+
+
 def test_url_rules(spark):
     cases = {
         "https://www.Example.ORG/es/x?q": ("www.example.org", "/es/x", "example.org/es/", "block"),
