@@ -10,6 +10,7 @@ weights at zero.  The few others are sent to every task that scores texts.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -34,11 +35,12 @@ TOXIC_FROM = 0.3
 
 
 class Model(NamedTuple):
-    """Non-zero weights by slot, and the weight of the constant term."""
+    """Non-zero weights by slot, the weight of the constant term, and whether there were labelled texts to fit."""
 
     slots: np.ndarray
     weights: np.ndarray
     constant: float
+    fitted: bool = True
 
 
 def feature_keys(texts: pa.Array, wanted: np.ndarray | None = None) -> np.ndarray:
@@ -161,7 +163,7 @@ def train(
         .first()
     )
     if fitted is None:
-        return Model(np.zeros(0, np.int64), np.zeros(0), 0.0)
+        return Model(np.zeros(0, np.int64), np.zeros(0), 0.0, fitted=False)
     return Model(np.array(fitted["slots"], np.int64), np.array(fitted["weights"]), fitted["constant"])
 
 
@@ -200,7 +202,13 @@ def train_on_table(spark: SparkSession, root: str, docs: DataFrame) -> Model:
 
 
 def drop_toxic(docs: DataFrame, model: Model) -> DataFrame:
-    """The rows of ``docs`` whose text scores below ``TOXIC_FROM``, unchanged."""
+    """The rows of ``docs`` whose text scores below ``TOXIC_FROM``, unchanged.
+
+    A model that had no labelled texts can't tell; then all rows stay, with a warning.
+    """
+    if not model.fitted:
+        warnings.warn("no document has a label to fit the toxicity model on: all documents are kept", stacklevel=2)
+        return docs
     return score_texts(docs, model, keep_text=True).where(F.col("score") < TOXIC_FROM).select("row.*")
 
 

@@ -202,6 +202,12 @@ def test_toxicity_on_held_out_texts(spark, nothing):
     assert [r["score"] for r in toxicity.score_texts(odd, untrained).collect()] == [0.5, 0.5]
 
 
+def test_without_labels_no_document_is_dropped_as_toxic(docs, nothing):
+    untrained = toxicity.train(docs, nothing.select("doc_id", F.lit(1).alias("toxic")))
+    with pytest.warns(UserWarning, match="no document has a label"):
+        assert toxicity.drop_toxic(docs, untrained).count() == len(_texts())
+
+
 def test_lines_on_many_pages_of_a_site_go(spark, nothing):
     rows = [(i, f"Menu\nstory {i}\n\nmore of story {i}", "a") for i in range(50)]
     rows += [(50 + i, f"Menu\ntext {i}", "b") for i in range(3)] + [(60, None, "a"), (61, "", None)]
