@@ -281,6 +281,26 @@ def set_groups(
     return banded.drop("bands"), stored(components(links))
 
 
+def _with_first(
+    docs: DataFrame, doc_id: str, text: str, size: int, percent: int, block_shingles: int = BLOCK_SHINGLES
+) -> DataFrame:
+    """(doc_id, text_key, n_shingles, first) per document.
+
+    ``first`` is the document that comes first in a group of several, by id and
+    then by text: a struct (no_id, id, text_key).  Elsewhere it is NULL.
+    """
+    rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    sets, groups = set_groups(rows, size, percent, block_shingles)
+    grouped = sets.join(lookup(groups), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    filled = grouped.where("n_shingles > 0")
+    order = F.struct(F.col("id").isNull().alias("no_id"), "id", "text_key")
+    names = filled.groupBy("component").agg(F.min(order).alias("first"), F.count("*").alias("n"))
+    # only groups of several documents need a look-up
+    named = stored(names.where("n > 1").drop("n"))
+    first = F.when(F.col("n_shingles") > 0, F.col("first")).alias("first")
+    return grouped.join(lookup(named), "component", "left").select(F.col("id").alias("doc_id"), "text_key", "n_shingles", first)
+
+
 def near_duplicates(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5,
     percent: int = THRESHOLD_PERCENT, block_shingles: int = BLOCK_SHINGLES,
@@ -292,16 +312,8 @@ def near_duplicates(
     linked with nothing.  A document without id takes part; it is named by the
     least id of its group, if there is one.
     """
-    rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    sets, groups = set_groups(rows, size, percent, block_shingles)
-    grouped = sets.join(lookup(groups), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    filled = grouped.where("n_shingles > 0")
-    names = filled.groupBy("component").agg(F.min("id").alias("least"), F.count("*").alias("n"))
-    # only groups of several documents need a look-up
-    named = stored(names.where("n > 1").drop("n"))
-    named_all = grouped.join(lookup(named), "component", "left")
-    least = F.when(F.col("n_shingles") > 0, F.coalesce("least", "id")).otherwise(F.col("id"))
-    return named_all.select(F.col("id").alias("doc_id"), "text_key", "n_shingles", least.alias("component_id"))
+    found = _with_first(docs, doc_id, text, size, percent, block_shingles)
+    return found.select("doc_id", "text_key", "n_shingles", F.coalesce("first.id", "doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(
@@ -309,10 +321,13 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows of ``docs``, but of each group only the document with the least id.
 
-    Of rows repeated with id and text one stays.  Documents without words stay.
+    Among equal ids, or where all are NULL, the hash of the text decides.  Of
+    rows repeated with id and text one stays.  Documents without words stay.
     """
-    found = near_duplicates(docs, doc_id, text, size, percent)
-    is_first = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    found = _with_first(docs, doc_id, text, size, percent)
+    is_first = F.col("first").isNull() | (
+        F.col("doc_id").eqNullSafe(F.col("first.id")) & (F.col("text_key") == F.col("first.text_key"))
+    )
     copies = found.groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(
         F.bool_or(~is_first).alias("_dropped"), (F.count("*") > 1).alias("_repeated")
     )

@@ -119,6 +119,14 @@ def test_one_of_each_group_stays(docs):
     assert {8, 9, 10, 11, 12, 13}.isdisjoint(ids) and {0, 1, 2, 3, 14, 15}.issubset(ids)
 
 
+def test_one_of_each_group_stays_where_ids_are_equal_or_missing(spark):
+    rnd = random.Random(6)
+    first, second = _prose(rnd, 60), _prose(rnd, 60)
+    rows = [(i, f"{t} {end}") for i, t in ((1, first), (None, second)) for end in ("x", "y", "z")]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(r["text"][:-2] for r in kept) == sorted([first, second])
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 60).select(F.col("id").alias("u"), (F.col("id") + 1).alias("v"))
     found = components.components(links.unionByName(spark.createDataFrame([(99, 98), (98, 98)], "u bigint, v bigint")))
