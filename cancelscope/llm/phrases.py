@@ -5,10 +5,10 @@ phrases without its last and without its first word are, so a bit map of the
 frequent shorter phrases, of limited size, leaves out most others; counts stay
 exact, as the map never rules out a frequent phrase.
 
-A task counts in a burst trie: a shallow trie over word ids whose leaves are
-hash tables of the remaining ids.  A table that grows too large is burst into
-one for each next word.  When the trie is full, whole subtrees are written out
-as sorted runs, which Spark merges into totals.
+A task counts in a burst trie: a shallow trie over word ids (hashes of words)
+whose leaves are tables of phrases.  A table that grows too large is burst by
+the next word.  When the trie is full, whole subtrees are written out as sorted
+runs.  Spark deals the runs to parts, and each part merges its own into totals.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cancelscope.llm.shared import lookup, stored
-from cancelscope.llm.wordhash import slices
+from cancelscope.llm.termblocks import counted_terms
+from cancelscope.llm.wordhash import mix, slices
 from cancelscope.llm.wordspans import byte_classes, find_words
 from cancelscope.sources.tables import read_table
 
@@ -33,9 +34,13 @@ TOP = 2000
 COVERED_PERCENT = 80
 
 CLASSES = byte_classes(" \t", breaks=".,;:!?\n\x0b\x0c\r")
-# entries of a hash table before it bursts, and of a trie before it writes runs
-BURST_ENTRIES = 4096
-TRIE_ENTRIES = 500_000
+# the trie branches by this many leading bits of a word id
+BRANCH_BITS = 6
+# entries of a branch before it bursts, and of a trie before it writes runs
+BURST_ENTRIES = 60_000
+TRIE_ENTRIES = 2_000_000
+# runs are merged in parts of about this many words of text
+PART_WORDS = 1_000_000
 # the bit map has this many bits (16 MB) at most
 MAX_MAP_BITS = 27
 # parts that a language's phrases are dealt to before the best are chosen
@@ -43,61 +48,84 @@ RANK_PARTS = 256
 
 
 class BurstTrie:
-    """Counts of word-id sequences; ids are 8 bytes each in the keys of the hash tables."""
+    """Counts of phrases of ``size`` words, under a trie over the leading bits of their word ids.
 
-    def __init__(self, burst: int = BURST_ENTRIES) -> None:
-        self.burst = burst
-        self.roots: dict[tuple[int, int], dict] = {}
-        self.open: set[tuple[int, int]] = set()
-        self.sizes: dict[tuple[int, int], int] = {}
-        self.entries = 0
+    A phrase is a row: a language number, then its word ids.  A branch holds
+    tables of rows; one with too many different rows bursts into branches for
+    the next word.
+    """
 
-    def add(self, root: tuple[int, int], rests: list[bytes], counts: list[int]) -> None:
-        """Adds phrases that begin with ``root``, a (language, word id)."""
-        table = self.roots.setdefault(root, {})
-        size = before = self.sizes.get(root, 0)
-        if root in self.open:
-            for rest, n in zip(rests, counts):
-                leaf = table.setdefault(rest[:8], {})
-                size -= len(leaf)
-                leaf[rest[8:]] = leaf.get(rest[8:], 0) + n
-                size += len(leaf)
-        else:
-            for rest, n in zip(rests, counts):
-                table[rest] = table.get(rest, 0) + n
-            size = len(table)
-            if size > self.burst and len(rests[0]) > 8:
-                leaves: dict[bytes, dict] = {}
-                for rest, n in table.items():
-                    leaves.setdefault(rest[:8], {})[rest[8:]] = n
-                self.roots[root] = leaves
-                self.open.add(root)
-        self.sizes[root] = size
-        self.entries += size - before
-
-    def take(self, left: int = 0) -> Iterator[tuple[tuple[int, int], list[bytes], list[int]]]:
-        """Removes the largest subtrees until ``left`` entries stay: root, sorted rests, counts."""
-        for root in sorted(self.sizes, key=self.sizes.__getitem__, reverse=True):
+    def __init__(self, size: int, depth: int = 1, burst: int = BURST_ENTRIES) -> None:
+        self.size, self.depth, self.burst = size, depth, burst
+        self.tables: list[tuple[np.ndarray, np.ndarray]] = []
+        self.branches: dict[int, BurstTrie] = {}
+        self.entries = 0
+        self.is_open = depth == 1
+
+    def add(self, phrases: np.ndarray, counts: np.ndarray) -> None:
+        if not self.is_open:
+            self.tables.append((phrases, counts))
+            self.entries += len(counts)
+            if self.entries <= self.burst:
+                return
+            phrases, counts = _merged(self.tables)
+            self.tables, self.entries = [(phrases, counts)], len(counts)
+            if 2 * len(counts) <= self.burst or self.depth > self.size:
+                self.burst = max(self.burst, 2 * len(counts))
+                return
+            self.tables, self.entries, self.is_open = [], 0, True
+        heads = (phrases[:, self.depth] >> np.uint64(64 - BRANCH_BITS)).astype(np.uint8)
+        order = np.argsort(heads, kind="stable")
+        bounds = np.searchsorted(heads[order], np.arange((1 << BRANCH_BITS) + 1))
+        phrases, counts = phrases[order], counts[order]
+        for head in np.flatnonzero(np.diff(bounds)).tolist():
+            part = slice(bounds[head], bounds[head + 1])
+            branch = self.branches.get(head)
+            if branch is None:
+                branch = self.branches[head] = BurstTrie(self.size, self.depth + 1, self.burst)
+            self.entries -= branch.entries
+            branch.add(phrases[part], counts[part])
+            self.entries += branch.entries
+
+    def all_tables(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        return self.tables + [table for branch in self.branches.values() for table in branch.all_tables()]
+
+    def take(self, left: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """Removes the largest subtrees until ``left`` entries stay; their merged phrases and counts."""
+        taken = []
+        for head in sorted(self.branches, key=lambda head: self.branches[head].entries, reverse=True):
             if self.entries <= left:
                 break
-            self.entries -= self.sizes.pop(root)
-            table = self.roots.pop(root)
-            if root in self.open:
-                self.open.remove(root)
-                table = {head + rest: n for head, leaf in table.items() for rest, n in leaf.items()}
-            rests = sorted(table)
-            yield root, rests, [table[rest] for rest in rests]
-
-
-def _lang_key(lang: str) -> int:
-    return zlib.crc32(lang.encode())
-
-
-def _map_slots(lang_keys: np.ndarray, ids: np.ndarray, bits: int) -> np.ndarray:
-    """The bit of each phrase, a row of ``ids``; ``_map_slot`` says the same in Spark."""
-    slot = lang_keys.astype(np.uint64)
-    for k in range(ids.shape[1]):
-        slot = slot ^ (ids[:, k] >> np.uint64(9 * k))
+            branch = self.branches.pop(head)
+            self.entries -= branch.entries
+            taken += branch.all_tables()
+        return _merged(taken or [(np.zeros((0, self.size + 1), np.uint64), np.zeros(0, np.int64))])
+
+
+def _phrase_hash(phrases: np.ndarray) -> np.ndarray:
+    value = np.zeros(len(phrases), np.uint64)
+    for k in range(phrases.shape[1]):
+        value = mix(value * np.uint64(0x9E3779B97F4A7C15) + phrases[:, k] + np.uint64(1))
+    return value
+
+
+def _merged(tables: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Phrases in order of their hashes, with summed counts."""
+    phrases = np.concatenate([t[0] for t in tables])
+    counts = np.concatenate([t[1] for t in tables])
+    if not len(counts):
+        return phrases, counts
+    order = np.argsort(_phrase_hash(phrases))
+    phrases = phrases[order]
+    first = np.flatnonzero(np.append(True, (phrases[1:] != phrases[:-1]).any(axis=1)))
+    return phrases[first], np.add.reduceat(counts[order], first)
+
+
+def _map_slots(lang_keys: np.ndarray, ids: list[np.ndarray], bits: int) -> np.ndarray:
+    """The bit of each phrase, given by its first, second, ... ids; ``_map_slot`` says the same in Spark."""
+    slot = lang_keys
+    for k, words in enumerate(ids):
+        slot = slot ^ (words >> np.uint64(9 * k))
     return (slot & np.uint64((1 << bits) - 1)).astype(np.int64)
 
 
@@ -124,95 +152,96 @@ def _frequent_map(phrases: DataFrame, size: int) -> np.ndarray:
     return packed
 
 
-def _in_map(packed: np.ndarray, lang_keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
+def _in_map(packed: np.ndarray, lang_keys: np.ndarray, ids: list[np.ndarray]) -> np.ndarray:
     slots = _map_slots(lang_keys, ids, len(packed).bit_length() + 2)
     return (packed[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
 
 
-def _runs(langs: list[str], taken: Iterator, names: dict[int, bytes], rows: int = 20_000) -> Iterator[pa.RecordBatch]:
-    """Batches (lang, ids, word, n) of the subtrees that a trie gave away."""
-    of, heads, rests, counts = [], [], [], []
-    for (lang, head), own, n in taken:
-        of += [lang] * len(own)
-        heads += [head] * len(own)
-        rests += own
-        counts += n
-        if len(of) >= rows:
-            yield _batch(langs, of, heads, rests, counts, names)
-            of, heads, rests, counts = [], [], [], []
-    if of:
-        yield _batch(langs, of, heads, rests, counts, names)
-
-
-def _batch(
-    langs: list[str], of: list[int], heads: list[int], rests: list[bytes], counts: list[int], names: dict[int, bytes]
-) -> pa.RecordBatch:
-    tails = np.frombuffer(b"".join(rests), np.uint64).reshape(len(of), len(rests[0]) // 8)
-    ids = np.concatenate([np.array(heads, np.uint64)[:, None], tails], axis=1)
-    offsets = pa.array(np.arange(len(of) + 1) * ids.shape[1], pa.int32())
-    words = [names[head].decode() for head in heads] if names else [None] * len(of)
+def _runs(langs: list[str], phrases: np.ndarray, counts: np.ndarray, parts: int) -> pa.RecordBatch:
+    """A row (lang, part, ids, counts) for each language and part of the phrases: packed ids and counts."""
+    part = (_phrase_hash(phrases[:, 1:]) % np.uint64(parts)).astype(np.int64)
+    order = np.lexsort((part, phrases[:, 0]))
+    phrases, counts, part = phrases[order], counts[order], part[order]
+    fresh = np.append(True, (phrases[1:, 0] != phrases[:-1, 0]) | (part[1:] != part[:-1]))[: len(part)]
+    first = np.flatnonzero(fresh)
+    spans = list(zip(first.tolist(), np.append(first, len(part))[1:].tolist()))
     return pa.RecordBatch.from_arrays(
         [
-            pa.array(langs, pa.string()).take(pa.array(of)),
-            pa.ListArray.from_arrays(offsets, pa.array(ids.ravel().view(np.int64))),
-            pa.array(words, pa.string()),
-            pa.array(counts, pa.int64()),
+            pa.array([langs[int(phrases[a, 0])] for a, _ in spans], pa.string()),
+            pa.array(part[first]),
+            pa.array([phrases[a:b, 1:].tobytes() for a, b in spans], pa.binary()),
+            pa.array([counts[a:b].tobytes() for a, b in spans], pa.binary()),
         ],
-        names=["lang", "ids", "word", "n"],
+        names=["lang", "part", "ids", "counts"],
     )
 
 
-def _counter(size: int, shorter: np.ndarray | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Counts the phrases of ``size`` words whose parts are in the map ``shorter``."""
+def _counter(size: int, shorter: np.ndarray, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts the phrases of ``size`` words whose parts are in the map ``shorter``; writes runs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, langs, names = BurstTrie(), {}, {}
+        trie, langs = BurstTrie(size), {}
         for part in slices(batches, "text"):
             found = find_words(part.column("text"), CLASSES)
             if len(found.hashes) < size:
                 continue
-            own = np.array([langs.setdefault(x, len(langs)) for x in part.column("lang").to_pylist()])
-            keys = np.array([_lang_key(x) for x in langs], np.uint64)
-            begin = np.flatnonzero(found.pieces[: len(found.pieces) - size + 1] == found.pieces[size - 1 :])
+            own = np.array([langs.setdefault(x, len(langs)) for x in part.column("lang").to_pylist()], np.uint64)
+            keys = np.array([zlib.crc32(x.encode()) for x in langs], np.uint64)
             lang = own[found.text_of_word()]
-            if shorter is not None:
-                whole = np.stack([found.hashes[k : len(found.hashes) - size + 2 + k] for k in range(size - 1)], axis=1)
-                likely = _in_map(shorter, keys[lang[: len(whole)]], whole)
-                begin = begin[likely[begin] & likely[begin + 1]]
-            if not len(begin):
-                continue
-            ids = np.stack([found.hashes[begin + k] for k in range(size)], axis=1)
-            order = np.lexsort((*(ids[:, k] for k in range(size - 1, -1, -1)), lang[begin]))
-            ids, of = ids[order], lang[begin][order]
-            fresh = np.append(True, (ids[1:] != ids[:-1]).any(axis=1) | (of[1:] != of[:-1]))
-            first = np.flatnonzero(fresh)
-            counts = np.diff(np.append(first, len(ids))).tolist()
-            ids, of = ids[first], of[first]
-            if size == 1:
-                names.update(zip(ids[:, 0].tolist(), found.strings(begin[order][first])))
-            rests = [b""] * len(ids)
-            if size > 1:
-                rests = np.ascontiguousarray(ids[:, 1:]).view(f"V{8 * (size - 1)}").ravel().tolist()
-            heads = np.flatnonzero(np.append(True, (ids[1:, 0] != ids[:-1, 0]) | (of[1:] != of[:-1])))
-            for a, b in zip(heads.tolist(), [*heads[1:].tolist(), len(ids)]):
-                trie.add((int(of[a]), int(ids[a, 0])), rests[a:b], counts[a:b])
+            inner = [found.hashes[k : len(found.hashes) - size + 2 + k] for k in range(size - 1)]
+            likely = _in_map(shorter, keys[lang[: len(inner[0])].astype(np.int64)], inner)
+            in_piece = found.pieces[: len(found.pieces) - size + 1] == found.pieces[size - 1 :]
+            begin = np.flatnonzero(in_piece & likely[:-1] & likely[1:])
+            phrases = np.stack([lang[begin], *(found.hashes[begin + k] for k in range(size))], axis=1)
+            trie.add(*_merged([(phrases, np.ones(len(begin), np.int64))]))
             if trie.entries > TRIE_ENTRIES:
-                yield from _runs(list(langs), trie.take(TRIE_ENTRIES // 2), names)
-                names = {head: names[head] for _, head in trie.roots} if names else names
-        yield from _runs(list(langs), trie.take(), names)
+                yield _runs(list(langs), *trie.take(TRIE_ENTRIES // 2), parts)
+        yield _runs(list(langs), *trie.take(), parts)
+
+    return run
+
+
+def _merger(size: int, min_count: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Merges the runs of each part, which follow each other, and keeps the frequent phrases."""
+
+    def total(lang: str, tables: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        phrases, counts = _merged(tables)
+        phrases, counts = phrases[counts >= min_count], counts[counts >= min_count]
+        offsets = pa.array(np.arange(len(counts) + 1) * size, pa.int32())
+        ids = pa.ListArray.from_arrays(offsets, pa.array(phrases.ravel().view(np.int64)))
+        return pa.RecordBatch.from_arrays([pa.array([lang] * len(counts), pa.string()), ids, pa.array(counts)], ["lang", "ids", "a"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, tables = None, []
+        for batch in batches:
+            for lang, part, ids, counts in zip(*(column.to_pylist() for column in batch.columns)):
+                if (lang, part) != now and tables:
+                    yield total(now[0], tables)
+                    tables = []
+                now = lang, part
+                tables.append((np.frombuffer(ids, np.uint64).reshape(-1, size), np.frombuffer(counts, np.int64)))
+        if tables:
+            yield total(now[0], tables)
 
     return run
 
 
-def phrase_counts(docs: DataFrame, size: int, shorter: DataFrame | None = None) -> DataFrame:
-    """(lang, ids, word, n): exact counts of phrases of ``size`` words in a table (lang, text).
+def frequent_phrases(docs: DataFrame, size: int, shorter: DataFrame, min_count: int, parts: int) -> DataFrame:
+    """(lang, ids, a): the phrases of ``size`` words with at least ``min_count`` occurrences, of a table (lang, text).
 
-    With the frequent phrases of one word less as ``shorter``, phrases that
-    can't be frequent are mostly left out.  ``word`` is the text of single words.
+    ``shorter`` has those of one word less.  Runs are dealt to ``parts`` parts
+    by the hash of the whole phrase, as one prefix could have too many phrases.
     """
-    packed = None if shorter is None else _frequent_map(shorter, size - 1)
-    runs = docs.mapInArrow(_counter(size, packed), "lang string, ids array<bigint>, word string, n bigint")
-    return runs.groupBy("lang", "ids").agg(F.min("word").alias("word"), F.sum("n").alias("n"))
+    runs = docs.mapInArrow(
+        _counter(size, _frequent_map(shorter, size - 1), parts), "lang string, part bigint, ids binary, counts binary"
+    )
+    dealt = runs.repartition("lang", "part").sortWithinPartitions("lang", "part")
+    return dealt.mapInArrow(_merger(size, min_count), "lang string, ids array<bigint>, a bigint")
+
+
+def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for run in counted_terms(batches, CLASSES, ("lang",)):
+        yield run.select(["lang", "id", "term", "n"])
 
 
 def _scored(phrases: DataFrame, counts: DataFrame) -> DataFrame:
@@ -264,14 +293,16 @@ def collocations(
     count each time, texts may be of any length, and no words give no rows.
     """
     rows = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).alias("text"))
-    words = stored(phrase_counts(rows, 1))
-    totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
-    level = words.where(F.col("n") >= min_count)
-    spelled = level.select(F.col("ids")[0].alias("id"), "word").distinct()
-    counts = level.select("lang", "ids", F.col("n").alias("a"))
+    words = rows.mapInArrow(_words, "lang string, id bigint, term string, n bigint")
+    words = stored(words.groupBy("lang", "id").agg(F.min("term").alias("word"), F.sum("n").alias("a")))
+    totals = words.groupBy("lang").agg(F.sum("a").alias("total"))
+    parts = 1 + (totals.agg(F.sum("total")).first()[0] or 0) // PART_WORDS
+    level = words.where(F.col("a") >= min_count)
+    spelled = level.select("id", "word").distinct()
+    level = counts = level.select("lang", F.array("id").alias("ids"), "a")
     for size in range(2, max_words + 1):
-        level = stored(phrase_counts(rows, size, level).where(F.col("n") >= min_count).drop("word"))
-        counts = counts.unionByName(level.select("lang", "ids", F.col("n").alias("a")))
+        level = stored(frequent_phrases(rows, size, level, min_count, parts))
+        counts = counts.unionByName(level)
     phrases = counts.where(F.size("ids") > 1)
     known = lookup(counts, F.size("ids") + 2)
     scored = _scored(phrases, known)

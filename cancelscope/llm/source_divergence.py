@@ -2,7 +2,7 @@
 
 Terms are counted by single-pass in-memory indexing: a task keeps postings
 (which source has a term how often) until its memory is full, writes them as a
-run sorted by term, and starts anew.  Runs are dealt by language and term, so
+run in order of terms, and starts anew.  Runs are dealt by language and term, so
 that each shard merges its runs into the frequencies of whole terms.
 
 Each group (a source of a language) gives each kept term a smoothed share ``p``
@@ -23,8 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cancelscope.llm.shared import lookup, stored
-from cancelscope.llm.wordhash import slices
-from cancelscope.llm.wordspans import all_but, byte_classes, find_words
+from cancelscope.llm.termblocks import counted_terms
+from cancelscope.llm.wordspans import all_but, byte_classes
 from cancelscope.sources.tables import read_table
 
 MIN_DOCUMENTS = 10
@@ -32,54 +32,13 @@ TOP_TERMS = 10
 SCALE = 1_000_000_000
 
 CLASSES = byte_classes(all_but("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"))
-# postings that a task keeps before it writes a run
-BLOCK_POSTINGS = 400_000
 # corrections of pairs that are computed at once, and sums of pairs that a task keeps
 PAIRS_AT_ONCE = 1_000_000
 
 
-def _run(index: dict[bytes, dict[int, int]], groups: list[tuple[str, str]], rows: int = 50_000) -> Iterator[pa.RecordBatch]:
-    """The postings in order of terms: lang, source, term, n, docs."""
-    flat = [(term, group, held) for term in sorted(index) for group, held in index[term].items()]
-    langs, sources = (pa.array([g[k] for g in groups], pa.string()) for k in (0, 1))
-    for first in range(0, len(flat), rows):
-        terms, of, held = zip(*flat[first : first + rows])
-        yield pa.RecordBatch.from_arrays(
-            [
-                langs.take(pa.array(of)),
-                sources.take(pa.array(of)),
-                pa.array([t.decode() for t in terms], pa.string()),
-                pa.array([h >> 32 for h in held], pa.int64()),
-                pa.array([h & 0xFFFFFFFF for h in held], pa.int64()),
-            ],
-            names=["lang", "source", "term", "n", "docs"],
-        )
-
-
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    index: dict[bytes, dict[int, int]] = {}
-    groups: dict[tuple[str, str], int] = {}
-    postings = 0
-    for part in slices(batches, "text"):
-        found = find_words(part.column("text"), CLASSES)
-        pairs = zip(part.column("lang").to_pylist(), part.column("source").to_pylist())
-        own = np.array([groups.setdefault(pair, len(groups)) for pair in pairs])
-        terms, sample, which = np.unique(found.hashes, return_index=True, return_inverse=True)
-        # occurrences per text and term, then occurrences and texts per group and term
-        width = max(1, len(terms))
-        in_text, n = np.unique(found.text_of_word() * width + which, return_counts=True)
-        keys, at = np.unique(own[in_text // width] * width + in_text % width, return_inverse=True)
-        totals = np.zeros(len(keys), np.int64)
-        np.add.at(totals, at, (n << 32) + 1)
-        names = found.strings(sample)
-        for term, group, held in zip((keys % width).tolist(), (keys // width).tolist(), totals.tolist()):
-            posting = index.setdefault(names[term], {})
-            postings += group not in posting
-            posting[group] = posting.get(group, 0) + held
-        if postings >= BLOCK_POSTINGS:
-            yield from _run(index, list(groups))
-            index, postings = {}, 0
-    yield from _run(index, list(groups))
+    for run in counted_terms(batches, CLASSES, ("lang", "source")):
+        yield run.select(["lang", "source", "term", "n", "texts"])
 
 
 def term_postings(docs: DataFrame, min_docs: int = MIN_DOCUMENTS) -> DataFrame:
@@ -87,11 +46,11 @@ def term_postings(docs: DataFrame, min_docs: int = MIN_DOCUMENTS) -> DataFrame:
 
     Only terms in at least ``min_docs`` documents of their language are kept.
     """
-    runs = docs.mapInArrow(_index, "lang string, source string, term string, n bigint, docs bigint")
+    runs = docs.mapInArrow(_index, "lang string, source string, term string, n bigint, texts bigint")
     return (
         runs.repartition("lang", "term")
         .groupBy("lang", "term", "source")
-        .agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+        .agg(F.sum("n").alias("n"), F.sum("texts").alias("docs"))
         .groupBy("lang", "term")
         .agg(F.sum("docs").alias("docs"), F.collect_list(F.struct("source", "n")).alias("sources"))
         .where(F.col("docs") >= min_docs)

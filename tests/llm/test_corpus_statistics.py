@@ -11,9 +11,10 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from cancelscope.llm import decontamination, phrases, source_divergence
+from cancelscope.llm import decontamination, phrases, source_divergence, termblocks
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, row string, items string, n int, term string"
 
@@ -161,7 +162,8 @@ def test_patterns_with_one_hash_are_all_compared():
     assert (table.ends[patterns] == ends).all()
 
 
-def test_phrases_equal_a_count_of_every_phrase(docs, rows):
+def test_phrases_equal_a_count_of_every_phrase(docs, rows, monkeypatch):
+    monkeypatch.setattr(phrases, "PART_WORDS", 10_000)
     found = phrases.collocations(docs, min_count=6, top=40)
     expected = best_phrases([(r[2], r[1]) for r in [*rows, rows[1]]], 6, 40)
     assert sorted(map(tuple, found.collect())) == expected
@@ -169,22 +171,31 @@ def test_phrases_equal_a_count_of_every_phrase(docs, rows):
     assert phrases.collocations(docs.limit(0)).count() == 0
 
 
+def test_short_words_of_many_texts_stay_apart():
+    texts = [chr(97 + i % 26) + " " + chr(97 + (i + 1) % 26) for i in range(400)]
+    batch = pa.RecordBatch.from_pydict({"text": texts, "lang": [str(i) for i in range(400)]})
+    runs = termblocks.counted_terms(iter([batch]), phrases.CLASSES, ("lang",))
+    found = sorted((row["lang"], row["term"], row["n"], row["texts"]) for run in runs for row in run.to_pylist())
+    assert found == sorted((str(i), word, 1, 1) for i, text in enumerate(texts) for word in text.split())
+
+
 def test_a_full_trie_writes_runs_and_loses_no_count():
-    rnd = random.Random(2)
-    trie, expected, taken = phrases.BurstTrie(burst=5), Counter(), Counter()
+    rnd = np.random.default_rng(2)
+    trie, expected, taken = phrases.BurstTrie(2, burst=9), Counter(), Counter()
+
+    def take(left):
+        rows, counts = trie.take(left)
+        assert len(set(map(tuple, rows.tolist()))) == len(rows)
+        taken.update(dict(zip(map(tuple, rows.tolist()), counts.tolist())))
+
     for _ in range(300):
-        root = (0, rnd.randint(1, 3))
-        rests = [bytes([rnd.randint(0, 5)]) * 8 + bytes([rnd.randint(0, 9)]) * 8 for _ in range(4)]
-        trie.add(root, rests, [1, 2, 3, 4])
-        for rest, n in zip(rests, (1, 2, 3, 4)):
-            expected[root, rest] += n
-        if trie.entries > 60:
-            for root, rests, counts in trie.take(30):
-                assert rests == sorted(rests)
-                taken.update({(root, rest): n for rest, n in zip(rests, counts)})
-            assert trie.entries <= 30
-    for root, rests, counts in trie.take():
-        taken.update({(root, rest): n for rest, n in zip(rests, counts)})
+        rows = np.stack([rnd.integers(0, 2, 20), *(rnd.integers(0, 9, (2, 20)) << 60)], axis=1).astype(np.uint64)
+        expected.update(map(tuple, rows.tolist()))
+        trie.add(rows, np.ones(20, np.int64))
+        if trie.entries > 150:
+            take(70)
+            assert trie.entries <= 70
+    take(0)
     assert taken == expected and trie.entries == 0
 
 
