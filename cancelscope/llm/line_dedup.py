@@ -1,11 +1,11 @@
 """Line dedup: drops the lines that a site repeats on many of its pages.
 
 Within a site, the number of pages that contain a line is divided by the
-number of the site's pages.  Lines above a boilerplate ratio are menus,
+number of the site's pages.  Repeated lines above a boilerplate ratio are menus,
 headers and notices, and go from all of the site's pages.
 
-Copies and near-copies of a page count as one page, so that the text of a page
-that a site has many times is not taken for boilerplate.
+Pages with equal texts count as one page, so that the text of a page that a
+site has many times is not taken for boilerplate.
 """
 
 from __future__ import annotations
@@ -13,13 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cancelscope.llm.near_duplicates import near_duplicates
 from cancelscope.llm.shared import lookup, stored
 from cancelscope.sources.tables import read_table
 
 BOILERPLATE_RATIO = 0.05
-# a line on fewer pages is never boilerplate, so that small sites keep their text
-MIN_PAGES = 4
 
 
 def _lines(text: Column) -> Column:
@@ -30,30 +27,26 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def boilerplate_lines(
-    pages: DataFrame, ratio: float = BOILERPLATE_RATIO, min_pages: int = MIN_PAGES
-) -> DataFrame:
+def boilerplate_lines(pages: DataFrame, ratio: float = BOILERPLATE_RATIO) -> DataFrame:
     """(site, lines): per site the keys of its boilerplate lines, of a table (site, text).
 
-    A site has at most (lines per page / ratio) of them.
+    A line on one page only is not repeated, however few pages its site has.
+    A site has at most (lines per page / ratio) boilerplate lines.
     """
     hashed = pages.where("text IS NOT NULL").select("site", "text", F.xxhash64("text").alias("page"))
-    alike = near_duplicates(hashed.select("page", "text"), "page").where("doc_id <> component_id")
-    alike = lookup(stored(alike.select(F.col("doc_id").alias("page"), F.col("component_id").alias("_first")).distinct()), 2)
-    hashed = hashed.join(alike, "page", "left").select("site", "text", F.coalesce("_first", "page").alias("page"))
     totals = hashed.select("site", "page").distinct().groupBy("site").agg(F.count("*").alias("total"))
     filled = F.filter(_lines(F.col("text")), lambda line: F.trim(line) != "")
     keys = F.array_distinct(F.transform(filled, _line_key))
-    shared = (
+    repeated = (
         hashed.select("site", "page", F.explode(keys).alias("line"))
         .distinct()
         .groupBy("site", "line")
         .agg(F.count("*").alias("n"))
-        .where(F.col("n") >= min_pages)
+        .where("n > 1")
     )
     totals = lookup(totals).withColumnRenamed("site", "_site")
     return (
-        shared.join(totals, F.col("site").eqNullSafe(F.col("_site")))
+        repeated.join(totals, F.col("site").eqNullSafe(F.col("_site")))
         .where(F.col("n") > F.lit(ratio) * F.col("total"))
         .groupBy("site")
         .agg(F.collect_list("line").alias("lines"))
@@ -65,15 +58,15 @@ def drop_boilerplate(
     site: str = "source",
     text: str = "text",
     ratio: float = BOILERPLATE_RATIO,
-    min_pages: int = MIN_PAGES,
 ) -> DataFrame:
     """(row, text, n_dropped) per row of ``docs``: its columns, the cleaned text, lines dropped.
 
     NULL is a site of its own.  NULL and empty texts stay as they are, blank
-    lines are kept, and no row is dropped.
+    lines are kept, and no row is dropped, repeated rows included.  Texts may be
+    of any length, and an empty table gives no rows.
     """
     rows = docs.select(F.struct("*").alias("row"), F.col(site).alias("site"), F.col(text).alias("text"))
-    found = lookup(stored(boilerplate_lines(rows.select("site", "text"), ratio, min_pages)))
+    found = lookup(stored(boilerplate_lines(rows.select("site", "text"), ratio)), F.size("lines"))
     found = found.withColumnRenamed("site", "_site")
     joined = rows.join(found, F.col("site").eqNullSafe(F.col("_site")), "left")
     kept = F.filter(_lines(F.col("text")), lambda line: ~F.array_contains("lines", _line_key(line)))

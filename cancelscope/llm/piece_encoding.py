@@ -195,14 +195,14 @@ class TextEncoder:
         return [b"".join(map(self.ids.__getitem__, words)) for words in split]
 
 
-_encoders: dict[str, TextEncoder] = {}
+_models: dict[str, PieceModel] = {}
 
 
-def _encoder(path: str) -> TextEncoder:
-    """One encoder per worker process and model."""
-    if path not in _encoders:
-        _encoders[path] = TextEncoder(PieceModel(path))
-    return _encoders[path]
+def _piece_model(path: str) -> PieceModel:
+    """One model per worker process and path."""
+    if path not in _models:
+        _models[path] = PieceModel(path)
+    return _models[path]
 
 
 def default_model() -> str:
@@ -211,7 +211,8 @@ def default_model() -> str:
 
 def _per_slice(path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(path)
+        # words are remembered for one task only: worker processes live on
+        encoder = TextEncoder(_piece_model(path))
         for part in slices(batches, "text"):
             raw = encoder.encode(part.column("text").to_pylist())
             ends = np.cumsum([0, *map(len, raw)]) // 4

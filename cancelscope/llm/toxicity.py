@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cancelscope.llm.shared import lookup
+from cancelscope.llm.shared import lookup, stored
 from cancelscope.llm.wordhash import mix, slices, words
 from cancelscope.sources.tables import read_table
 
@@ -122,6 +122,42 @@ def _to_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _common_slots(examples: DataFrame) -> np.ndarray:
+    """A flag for every slot: whether at least ``MIN_TEXTS`` of the examples have it."""
+    slot = F.col("slot") + 1
+    rows = (
+        examples.select(F.explode("slots").alias("slot"))
+        .groupBy("slot")
+        .agg(F.count("*").alias("texts"))
+        .where(F.col("texts") >= MIN_TEXTS)
+        .groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+        .collect()
+    )
+    common = np.zeros(1 << BITS, bool)
+    for row in rows:
+        bits = np.unpackbits(np.frombuffer(row["bits"], np.uint8), bitorder="little")
+        common[(row["bucket"] - 1) * len(bits) :][: len(bits)] = bits
+    return common
+
+
+def _keep_slots(common: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    packed = np.packbits(common)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.unpackbits(packed).astype(bool)
+        for batch in batches:
+            lists = batch.column("slots")
+            slots = lists.flatten().to_numpy()
+            kept = wanted[slots]
+            ends = np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
+            bounds = np.append(0, np.cumsum(kept))[ends]
+            fewer = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(slots[kept]))
+            yield pa.RecordBatch.from_arrays([batch.column("draw"), batch.column("label"), fewer], ["draw", "label", "slots"])
+
+    return run
+
+
 def _to_model(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     examples = []
     for batch in batches:
@@ -151,13 +187,12 @@ def train(
     share = min(1.0, max_texts / max(1, known.count()))
     sample = known.where(F.pmod("draw", F.lit(1_000_000)) < F.lit(round(1_000_000 * share)))
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    examples = (
-        texts.join(lookup(sample), "id")
-        .select("draw", "label", "text")
-        .mapInArrow(_to_features, "draw bigint, label int, slots array<int>")
-    )
+    schema = "draw bigint, label int, slots array<int>"
+    examples = stored(texts.join(lookup(sample), "id").select("draw", "label", "text").mapInArrow(_to_features, schema))
+    # rare features go before all examples meet in the task that fits the model
     fitted = (
-        examples.repartition(1)
+        examples.mapInArrow(_keep_slots(_common_slots(examples)), schema)
+        .repartition(1)
         .sortWithinPartitions("draw", "label", "slots")
         .mapInArrow(_to_model, "slots array<int>, weights array<double>, constant double")
         .first()

@@ -216,27 +216,37 @@ def test_without_labels_no_document_is_dropped_as_toxic(docs, nothing):
         assert toxicity.drop_toxic(docs, untrained).count() == len(_texts())
 
 
-def test_lines_on_many_pages_of_a_site_go(spark, nothing):
-    rows = [(i, f"Menu\nstory {i}\n\nmore of story {i}", "a") for i in range(50)]
-    rows += [(50 + i, f"Menu\ntext {i}", "b") for i in range(3)] + [(60, None, "a"), (61, "", None)]
-    pages = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
-    got = {r["row"]["doc_id"]: (r["text"], r["n_dropped"]) for r in line_dedup.drop_boilerplate(pages).collect()}
-    assert got[7] == ("story 7\n\nmore of story 7", 1)
-    assert got[50] == ("Menu\ntext 0", 0) and got[60] == (None, 0) and got[61] == ("", 0)
-    assert len(got) == len(rows)
-    assert line_dedup.drop_boilerplate(nothing).collect() == []
+def _without_boilerplate(rows, ratio):
+    """{id: (text, dropped lines)} by comparing every line with every distinct page of its site."""
+    pages = {}
+    for _, text, site in rows:
+        if text is not None:
+            pages.setdefault(site, set()).add(text)
+    out = {}
+    for i, text, site in rows:
+        kept = []
+        for line in (text or "").split("\n"):
+            n = sum(any(line.strip(" ") == other.strip(" ") for other in page.split("\n")) for page in pages.get(site, ()))
+            if not (line.strip(" ") and n > 1 and n > ratio * len(pages[site])):
+                kept.append(line)
+        out[i] = (text and "\n".join(kept), len((text or "").split("\n")) - len(kept))
+    return out
 
 
-def test_short_pages_lose_a_long_notice_and_copied_pages_keep_their_text(spark):
+def test_lines_on_many_pages_of_a_site_go(spark, nothing):
     rnd = random.Random(5)
-    notice, story = _prose(rnd, 15), [_prose(rnd, 12) for _ in range(20)]
-    rows = [(i, f"{notice}\n{_prose(rnd, 6)}", "a") for i in range(40)]
-    for i in range(20):
-        copy = [*story[:i], story[i] + " edited", *story[i + 1 :]]
-        rows.append((40 + i, "\n".join(copy), "a"))
-    pages = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
-    got = {r["row"]["doc_id"]: r["text"] for r in line_dedup.drop_boilerplate(pages).collect()}
-    assert got == {i: t.removeprefix(notice + "\n") for i, t, _ in rows}
+    notice, menu = _prose(rnd, 25), ["Home", " Home ", "About us", "\t", ""]
+    rows = [(i, f"{notice}\nstory {i}", "short pages") for i in range(40)]
+    rows += [(100 + i, "\n".join(rnd.choices([*menu, "a", "b", _prose(rnd, 4)], k=6)), ("x", "y", None)[i % 3]) for i in range(60)]
+    rows += [(200, None, "x"), (201, "", "x"), (202, "only page", "z"), (203, "same\ntext", "w"), (204, "same\ntext", "w")]
+    rows += [(205, "two\npages", "v"), (206, "two\nothers", "v"), (207, " \n".join(_prose(rnd, 9) for _ in range(3000)), "x")]
+    for ratio in (0.05, 0.3):
+        wide = spark.createDataFrame([(*r, "clash", 1) for r in rows], "doc_id bigint, text string, source string, site string, n int")
+        got = {r["row"]["doc_id"]: (r["text"], r["n_dropped"]) for r in line_dedup.drop_boilerplate(wide, ratio=ratio).collect()}
+        assert got == _without_boilerplate(rows, ratio)
+        assert got[7] == ("story 7", 1) and got[202] == ("only page", 0) and got[205] == ("pages", 1)
+        assert got[203] == got[204] == ("same\ntext", 0)
+    assert line_dedup.drop_boilerplate(nothing).collect() == []
 
 
 def test_url_rules(spark):
