@@ -4,6 +4,10 @@ Each stage is a function of (spark, docs, data_root) that takes the documents
 its predecessor kept.  All but the last return the columns of ``documents``;
 ``run`` writes every stage's result to shared storage, so a lost executor
 repeats one stage at most.
+
+NULL, empty and repeated texts, texts of any length and further columns are
+taken as they come: an empty text can't be toxic, boilerplate or a copy of
+another, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -24,7 +28,9 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Lines that a source repeats on many documents go; every document stays."""
     cleaned = line_dedup.drop_boilerplate(docs)
-    new = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
+    new = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
     return cleaned.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
@@ -39,8 +45,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token ids of every document, and the text that they decode to."""
-    encoded = piece_encoding.encode_texts(docs)
+    """Token ids of every document, and the text that they decode to.
+
+    Columns ``ids`` and ``n_tokens`` of the documents are replaced.
+    """
+    encoded = piece_encoding.encode_texts(docs.drop("ids", "n_tokens"))
     return encoded.select("row.*", F.col("decoded").alias("text"), "ids", F.size("ids").alias("n_tokens"))
 
 
