@@ -38,7 +38,9 @@ CLASSES = byte_classes(" \t", breaks=".,;:!?\n\x0b\x0c\r")
 BRANCH_BITS = 6
 # entries of a branch before it bursts, and of a trie before it writes runs
 BURST_ENTRIES = 60_000
-TRIE_ENTRIES = 2_000_000
+TRIE_ENTRIES = 1_000_000
+# postings of single words that a task keeps before it writes a run
+TERM_POSTINGS = 800_000
 # runs are merged in parts of about this many words of text
 PART_WORDS = 1_000_000
 # the bit map has this many bits (16 MB) at most
@@ -240,7 +242,7 @@ def frequent_phrases(docs: DataFrame, size: int, shorter: DataFrame, min_count:
 
 
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for run in counted_terms(batches, CLASSES, ("lang",)):
+    for run in counted_terms(batches, CLASSES, ("lang",), TERM_POSTINGS):
         yield run.select(["lang", "id", "term", "n"])
 
 
