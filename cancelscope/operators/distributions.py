@@ -1,8 +1,8 @@
 """Distributions of a numeric column per group: summaries, IQR outliers, box plots.
 
-Exact quantiles come from the bucketed order statistics of
-:mod:`cancelscope.operators.ordering`; the per-group fences they produce are
-a table of one row per group, broadcast back to the data for counting.
+Exact quantiles come from :mod:`cancelscope.operators.ordering`; the per-group
+fences they produce are a table of one row per group, broadcast back to the
+data for counting.
 """
 
 from __future__ import annotations
@@ -11,42 +11,46 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from cancelscope.operators.ordering import exact_quantiles, order_statistics
+from cancelscope.operators.ordering import exact_quantiles, rank_values
 
 
-def _by_group(quants: DataFrame, by: str) -> DataFrame:
-    return quants.groupBy(by).agg(
-        *[
-            F.max(F.when(F.col("p") == p, F.col("value"))).alias(name)
-            for p, name in ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))
-        ]
-    )
+def _per_group(df: DataFrame, by: str, names: list[str], rows: list[tuple]) -> DataFrame:
+    """A small table of a group and its numbers, with a broadcast hint."""
+    fields = [df.select(by).schema.fields[0], *[StructField(c, DoubleType()) for c in names]]
+    return F.broadcast(df.sparkSession.createDataFrame(rows, StructType(fields)))
+
+
+def _quantiles(df: DataFrame, by: str, value: str, probs: dict[str, float]) -> DataFrame:
+    """A row per group with the named type-7 quantiles."""
+    found = exact_quantiles(df, [by], [value], list(probs.values()))
+    groups = sorted({group for group, _, _ in found}, key=str)
+    return _per_group(df, by, list(probs), [(*g, *[found[g, value, p] for p in probs.values()]) for g in groups])
 
 
 def numeric_summary(df: DataFrame, value: str = "price", by: str = "cancelled") -> DataFrame:
     """Minimum, Q1, median, mean, Q3 and maximum per group (type-7 quantiles)."""
-    quants = _by_group(exact_quantiles(df, [by], value, [0.25, 0.5, 0.75]), by)
+    quants = _quantiles(df, by, value, {"q1": 0.25, "median": 0.5, "q3": 0.75})
     simple = df.groupBy(by).agg(
         F.min(value).cast("double").alias("min"),
         F.avg(value).cast("double").alias("mean"),
         F.max(value).cast("double").alias("max"),
     )
-    return simple.join(F.broadcast(quants), on=by).select(
+    return simple.join(quants, on=by).select(
         F.col(by), "min", "q1", "median", "mean", "q3", "max"
     ).orderBy(by)
 
 
 def iqr_outliers(df: DataFrame, value: str = "price", by: str = "cancelled", k: float = 1.5) -> DataFrame:
     """Count per group strictly outside [Q1 - k IQR, Q3 + k IQR]; zero groups included."""
-    quants = _by_group(exact_quantiles(df, [by], value, [0.25, 0.75]), by).select(by, "q1", "q3")
+    quants = _quantiles(df, by, value, {"q1": 0.25, "q3": 0.75})
     iqr = F.col("q3") - F.col("q1")
     v = F.col(value)
     outside = (v < F.col("q1") - F.lit(k) * iqr) | (v > F.col("q3") + F.lit(k) * iqr)
     counted = (
         df.where(v.isNotNull())
-        .join(F.broadcast(quants), on=by)
+        .join(quants, on=by)
         .groupBy(by, "q1", "q3")
         .agg(F.count_if(outside).cast("bigint").alias("n_outliers"))
     )
@@ -60,47 +64,27 @@ def box_stats(df: DataFrame, value: str = "price", by: str = "cancelled", coef:
     the values at ranks floor(d) and ceil(d)); whiskers reach the most
     extreme values within ``coef`` hinge spreads of the hinges.
     """
-    spark = df.sparkSession
-    sizes = df.where(F.col(value).isNotNull()).groupBy(by).agg(F.count(F.lit(1)).alias("n")).collect()
-    wanted, plan = [], {}
-    for row in sizes:
-        g, n = row[by], int(row["n"])
-        d = math.floor((n + 3) / 2) / 2
-        lo_ranks = (math.floor(d), math.ceil(d))
-        hi_ranks = (n + 1 - math.floor(d), n + 1 - math.ceil(d))
-        mid = ((n + 1) // 2, n // 2 + 1)
-        plan[g] = (lo_ranks, hi_ranks, mid)
-        for r in {*lo_ranks, *hi_ranks, *mid}:
-            wanted.append((g, r))
-    group_field = df.select(by).schema.fields[0]
-    ranks = spark.createDataFrame(
-        wanted, StructType([group_field, StructField("rank", LongType())])
-    )
-    stats = {(r[by], r["rank"]): float(r["value"]) for r in order_statistics(df, [by], value, ranks).collect()}
-    hinge_rows = []
-    for g, (lo_r, hi_r, mid_r) in plan.items():
-        lower = (stats[(g, lo_r[0])] + stats[(g, lo_r[1])]) / 2
-        upper = (stats[(g, hi_r[0])] + stats[(g, hi_r[1])]) / 2
-        median = (stats[(g, mid_r[0])] + stats[(g, mid_r[1])]) / 2
-        spread = upper - lower
-        hinge_rows.append((g, lower, median, upper, lower - coef * spread, upper + coef * spread))
-    hinges = spark.createDataFrame(
-        hinge_rows,
-        StructType(
-            [
-                group_field,
-                *[
-                    StructField(c, DoubleType())
-                    for c in ("lower_hinge", "median", "upper_hinge", "_lo_fence", "_hi_fence")
-                ],
-            ]
-        ),
-    )
+
+    def hinge_ranks(n: int, p: float) -> tuple[int, int]:
+        depth = (n + 1) / 2 if p == 0.5 else math.floor((n + 3) / 2) / 2
+        near, far = math.floor(depth), math.ceil(depth)
+        return (n + 1 - far, n + 1 - near) if p > 0.5 else (near, far)
+
+    found = rank_values(df, [by], [value], [0.25, 0.5, 0.75], hinge_ranks)
+    rows = []
+    for group in sorted({group for group, _, _ in found}, key=str):
+        hinges = []
+        for p in (0.25, 0.5, 0.75):
+            n, values = found[group, value, p]
+            hinges.append(sum(values[r] for r in hinge_ranks(n, p)) / 2)
+        spread = hinges[2] - hinges[0]
+        rows.append((*group, *hinges, hinges[0] - coef * spread, hinges[2] + coef * spread))
+    hinges = _per_group(df, by, ["lower_hinge", "median", "upper_hinge", "_lo_fence", "_hi_fence"], rows)
     v = F.col(value)
     inside = (v >= F.col("_lo_fence")) & (v <= F.col("_hi_fence"))
     agg = (
         df.where(v.isNotNull())
-        .join(F.broadcast(hinges), on=by)
+        .join(hinges, on=by)
         .groupBy(by, "lower_hinge", "median", "upper_hinge")
         .agg(
             F.min(F.when(inside, v)).cast("double").alias("whisker_low"),

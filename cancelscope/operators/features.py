@@ -102,24 +102,13 @@ def numeric_columns(df: DataFrame) -> DataFrame:
 
 
 def column_medians(df: DataFrame, cols: tuple[str, ...]) -> dict[str, float | None]:
-    """Exact median of each numeric column over all rows (NULL ignored).
+    """Exact median of each numeric column over all rows (NULL ignored), None without values.
 
-    The columns are unpivoted and handled as groups of one distributed
-    order-statistics job; only one number per column reaches the driver.
+    All columns share their passes over the rows, and no values are shuffled
+    but the few near a median.
     """
-    long = df.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("v"))
-                    for c in cols
-                ]
-            )
-        ).alias("cell")
-    ).select("cell.column", "cell.v")
-    rows = exact_quantiles(long, ["column"], "v", [0.5]).collect()
-    found = {r["column"]: r["value"] for r in rows}
-    return {c: found.get(c) for c in cols}
+    found = exact_quantiles(df, [], list(cols), [0.5])
+    return {c: found.get(((), c, 0.5)) for c in cols}
 
 
 def impute_with(df: DataFrame, medians: dict[str, float | None]) -> DataFrame:

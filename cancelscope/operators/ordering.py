@@ -1,7 +1,7 @@
 """Global order statistics and ranks without a single-partition window.
 
 Exact quantiles, row ranks and cumulative sums need a global order.  A
-window with no partition key would pull every row into one task, so these
+window with no partition key would pull every row into one task, so the ranking
 helpers cut the value range into buckets first:
 
 1. split the values into ranges (approximate quantiles of the
@@ -10,24 +10,42 @@ helpers cut the value range into buckets first:
 3. turn the totals into offsets with a window over that small table,
 4. finish the order inside each bucket, in parallel, and add the offset.
 
-Buckets hold about ``ROWS_PER_BUCKET`` rows each, and exact order statistics
-only ever sort the buckets that contain a wanted rank.
+Buckets hold about ``ROWS_PER_BUCKET`` rows each.
+
+Exact quantiles don't need the order of all values.  They are found by narrowing
+ranges: a sketch gives a range that must hold the wanted rank, the next pass
+counts the values below the range and those inside it, and only the few inside
+are looked at one by one.  No value outside a range is shuffled.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 # rows that one task puts in order; the number of buckets follows the data
 ROWS_PER_BUCKET = 200_000
+# a quantile sketch is off by at most (rows / accuracy) ranks
+SKETCH_ACCURACY = 10_000
+# values of one range that are counted one by one
+VALUES_TO_LOOK_AT = 100_000
 
 
-def value_splits(df: DataFrame, value: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> list[float]:
-    """Bucketizer splits at approximate quantiles of ``value``, about ``rows_per_bucket`` rows apart."""
-    n_buckets = -(-df.count() // rows_per_bucket)
+def value_splits(
+    df: DataFrame, value: str, rows_per_bucket: int = ROWS_PER_BUCKET, n_buckets: int | None = None
+) -> list[float]:
+    """Bucketizer splits at approximate quantiles of ``value``.
+
+    They are about ``rows_per_bucket`` rows apart, or cut the rows into ``n_buckets``.
+    """
+    if n_buckets is None:
+        n_buckets = -(-df.count() // rows_per_bucket)
     if n_buckets <= 1:
         return [float("-inf"), 0.0, float("inf")]
     probs = [i / n_buckets for i in range(1, n_buckets)]
@@ -145,128 +163,120 @@ def prefix_sums(
     return out.drop("_bucket", *[f"_off_{c}" for c in sum_cols])
 
 
-def value_counts(df: DataFrame, groups: list[str], value: str) -> DataFrame:
-    """(groups..., _v, _c): multiplicity of each non-NULL value per group."""
-    vals = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).alias("_v"))
-    return vals.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"))
+@dataclass
+class _Range:
+    """Values between which the wanted ranks of one group and column must lie; None is no limit."""
 
+    ranks: tuple[int, ...]
+    low: float | None = None
+    high: float | None = None
 
-def order_statistics_from_counts(
-    counts: DataFrame,
-    groups: list[str],
-    ranks: DataFrame,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-) -> list:
-    """Order statistics from a value-count table; returns rows (groups..., rank, value).
 
-    The result has one row per wanted rank, so it is collected.  ``counts``
-    should be persisted by the caller: it is read three times.
-    """
-    splits = value_splits(counts, "_v", rows_per_bucket)
-    b = with_value_bucket(counts, "_v", splits)
-    keyed_groups = groups if groups else ["_all"]
-    if not groups:
-        b = b.withColumn("_all", F.lit(0))
-        ranks = ranks.withColumn("_all", F.lit(0))
-    offsets = _bucket_offsets(b, keyed_groups, "_bucket", {"n": F.sum("_c")})
-    target = (
-        ranks.join(offsets, on=keyed_groups)
-        .where(
-            (F.col("rank") > F.col("_off_n"))
-            & (F.col("rank") <= F.col("_off_n") + F.col("_tot_n"))
-        )
-        .select(*keyed_groups, "_bucket", "rank", "_off_n")
-    )
-    wanted = target.select(*keyed_groups, "_bucket").distinct()
-    w = Window.partitionBy(*keyed_groups, "_bucket").orderBy("_v")
-    inside = (
-        b.join(wanted, on=[*keyed_groups, "_bucket"], how="left_semi")
-        .withColumn("_hi", F.sum("_c").over(w))
-        .withColumn("_lo", F.col("_hi") - F.col("_c"))
+def _cells_in_ranges(df: DataFrame, groups: list[str], ranges: dict[tuple, _Range]) -> DataFrame:
+    """(at, inside, v): values up to the end of each range, numbered ``at``; those below it have no ``v``."""
+    keys = df.select(*groups).schema.fields
+    schema = StructType(
+        [
+            *[StructField(f"_g{i}", f.dataType) for i, f in enumerate(keys)],
+            StructField("column", StringType()),
+            StructField("at", IntegerType()),
+            StructField("low", DoubleType()),
+            StructField("high", DoubleType()),
+        ]
     )
-    hit = target.join(inside, on=[*keyed_groups, "_bucket"]).where(
-        (F.col("rank") > F.col("_off_n") + F.col("_lo"))
-        & (F.col("rank") <= F.col("_off_n") + F.col("_hi"))
+    rows = [(*group, column, at, r.low, r.high) for at, ((group, column, _), r) in enumerate(ranges.items())]
+    table = df.sparkSession.createDataFrame(rows, schema)
+    columns = sorted({column for _, column, _ in ranges})
+    named = [F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("v")) for c in columns]
+    own = [F.col(g).alias(f"_own{i}") for i, g in enumerate(groups)]
+    cells = df.select(*own, F.inline(F.array(*named))).where("v IS NOT NULL").withColumnRenamed("column", "_column")
+    same = F.col("_column") == F.col("column")
+    for i in range(len(groups)):
+        same &= F.col(f"_own{i}").eqNullSafe(F.col(f"_g{i}"))
+    inside = F.col("low").isNull() | (F.col("v") >= F.col("low"))
+    return (
+        cells.join(F.broadcast(table), same)
+        .where("high IS NULL OR v <= high")
+        .select("at", inside.alias("inside"), F.when(inside, F.col("v")).alias("v"))
     )
-    return hit.select(
-        *groups, F.col("rank").cast("bigint").alias("rank"), F.col("_v").alias("value")
-    ).collect()
-
 
-def order_statistics(
-    df: DataFrame,
-    groups: list[str],
-    value: str,
-    ranks: DataFrame,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-) -> DataFrame:
-    """Exact order statistics: the ``rank``-th smallest non-NULL ``value`` per group.
 
-    ``ranks`` has the group columns and a 1-based bigint ``rank``.  Returns a
-    small frame of the group columns, ``rank`` and ``value``.  Values are
-    counted once (map-side combined), and only buckets that hold a wanted
-    rank are sorted, each on its own task.
-    """
-    counts = value_counts(df, groups, value).persist()
-    try:
-        rows = order_statistics_from_counts(counts, groups, ranks, rows_per_bucket)
-    finally:
-        counts.unpersist()
-    schema = [f for f in df.select(*groups, value).schema.fields]
-    out_schema = StructType(
-        [*schema[: len(groups)], StructField("rank", LongType()), StructField("value", schema[-1].dataType)]
-    )
-    return df.sparkSession.createDataFrame(rows, out_schema)
+def _refine(df: DataFrame, groups: list[str], ranges: dict[tuple, _Range], margin: float) -> None:
+    """Counts the values below and inside each range, and narrows it by a sketch of those inside."""
+    cells = _cells_in_ranges(df, groups, ranges)
+    sizes = {(r["at"], r["inside"]): r["n"] for r in cells.groupBy("at", "inside").agg(F.count("*").alias("n")).collect()}
+    ends = []
+    for at, r in enumerate(ranges.values()):
+        below, inside = sizes.get((at, False), 0), sizes[at, True]
+        ends.append(min(1.0, max(0.0, (min(r.ranks) - below) / inside - margin)))
+        ends.append(max(0.0, min(1.0, (max(r.ranks) - below) / inside + margin)))
+    sketches = cells.where("inside").groupBy("at").agg(F.percentile_approx("v", ends, SKETCH_ACCURACY).alias("q"))
+    narrowed = list(ranges.values())
+    for row in sketches.collect():
+        narrowed[row["at"]].low, narrowed[row["at"]].high = row["q"][2 * row["at"] : 2 * row["at"] + 2]
 
 
-def exact_quantiles(
+def rank_values(
     df: DataFrame,
     groups: list[str],
-    value: str,
+    columns: list[str],
     probs: list[float],
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-) -> DataFrame:
-    """Linear-interpolation quantiles (h = (n - 1) p + 1) per group, exactly.
+    ranks: Callable[[int, float], tuple[int, ...]],
+    margin: float = 3 / SKETCH_ACCURACY,
+) -> dict[tuple, tuple[int, dict[int, float]]]:
+    """Exact order statistics of several numeric columns at once, for a few groups.
 
-    Returns a small frame of the group columns, ``p``, ``value`` (double) and
-    ``n``.  The data is scanned once into a persisted value-count table.
+    ``ranks(n, p)`` gives the wanted 1-based ranks among ``n`` values; they must
+    lie within two of ``n * p``.  Returns ``{(group, column, p): (n, {rank: value})}``
+    for each group with values; NULL is ignored.
+
+    Two passes over ``df`` are enough up to some 10^8 values a column; every
+    further factor of a thousand takes two more.
     """
-    counts = value_counts(df, groups, value).persist()
-    try:
-        grouped = counts.groupBy(*groups) if groups else counts.groupBy()
-        sizes = grouped.agg(
-            F.sum("_c").alias("n")
-        ).where(F.col("n") > 0)
-        p_arr = F.array(*[F.lit(float(p)) for p in probs])
-        wanted = sizes.select(*groups, "n", F.explode(p_arr).alias("p")).withColumn(
-            "h", (F.col("n") - 1).cast("double") * F.col("p") + F.lit(1.0)
-        ).withColumn("j", F.floor("h").cast("bigint"))
-        ranks = wanted.select(*groups, F.col("j").alias("rank")).unionByName(
-            wanted.select(*groups, F.least(F.col("j") + 1, F.col("n")).alias("rank"))
-        ).distinct()
-        stats = order_statistics_from_counts(counts, groups, ranks, rows_per_bucket)
-        want_rows = wanted.collect()
-    finally:
-        counts.unpersist()
-    found = {(tuple(r[g] for g in groups), r["rank"]): float(r["value"]) for r in stats}
-    out = []
-    for r in want_rows:
-        key = tuple(r[g] for g in groups)
-        j, n, h = r["j"], r["n"], r["h"]
-        lo = found[(key, j)]
-        hi = found.get((key, min(j + 1, n)), lo)
-        out.append((*key, float(r["p"]), lo + (h - j) * (hi - lo), int(n)))
-    return _quantile_frame(df, groups, out)
-
-
-def _quantile_frame(df: DataFrame, groups: list[str], out: list) -> DataFrame:
-    group_fields = [f for f in df.select(*groups).schema.fields] if groups else []
-    schema = StructType(
-        [
-            *group_fields,
-            StructField("p", DoubleType()),
-            StructField("value", DoubleType()),
-            StructField("n", LongType()),
-        ]
-    )
-    return df.sparkSession.createDataFrame(out, schema)
+    ends = [x for p in probs for x in (max(0.0, p - margin), min(1.0, p + margin))]
+    sketches = []
+    for i, c in enumerate(columns):
+        value = F.col(c).cast("double")
+        sketches += [F.count(value).alias(f"_n{i}"), F.percentile_approx(value, ends, SKETCH_ACCURACY).alias(f"_q{i}")]
+    ranges, sizes = {}, {}
+    for row in df.groupBy(*groups).agg(*sketches).collect():
+        for i, c in enumerate(columns):
+            n, quantiles = row[f"_n{i}"], row[f"_q{i}"]
+            for j, p in enumerate(probs if n else []):
+                key = (tuple(row[: len(groups)]), c, p)
+                sizes[key] = n
+                ranges[key] = _Range(ranks(n, p), *(quantiles[2 * j : 2 * j + 2] if n > VALUES_TO_LOOK_AT else ()))
+    if not ranges:
+        return {}
+    # different values that a range may hold
+    inside = max(sizes.values()) * 3 * margin
+    while inside > VALUES_TO_LOOK_AT:
+        _refine(df, groups, ranges, margin)
+        inside *= 3 * margin
+    keys, below = list(ranges), [0] * len(ranges)
+    found: dict[tuple, dict[int, float]] = {k: {} for k in keys}
+    counted = _cells_in_ranges(df, groups, ranges).groupBy("at", "v").agg(F.count("*").alias("n")).collect()
+    for row in sorted(counted, key=lambda r: (r["at"], r["v"] is not None, r["v"] or 0.0)):
+        key, start = keys[row["at"]], below[row["at"]]
+        below[row["at"]] = start + row["n"]
+        if row["v"] is not None:
+            found[key].update({r: row["v"] for r in ranges[key].ranks if start < r <= start + row["n"]})
+    if any(set(ranges[k].ranks) - set(found[k]) for k in keys):
+        # a sketch was further off than expected: look at wider ranges
+        return rank_values(df, groups, columns, probs, ranks, 10 * margin)
+    return {k: (sizes[k], values) for k, values in found.items()}
+
+
+def exact_quantiles(df: DataFrame, groups: list[str], columns: list[str], probs: list[float]) -> dict[tuple, float]:
+    """Linear-interpolation quantiles (h = (n - 1) p + 1), exactly: ``{(group, column, p): value}``."""
+
+    def around(n: int, p: float) -> tuple[int, ...]:
+        j = math.floor((n - 1) * p + 1)
+        return j, min(j + 1, n)
+
+    out = {}
+    for (group, column, p), (n, values) in rank_values(df, groups, columns, probs, around).items():
+        h = (n - 1) * p + 1
+        low, high = (values[r] for r in around(n, p))
+        out[group, column, p] = low + (h - math.floor(h)) * (high - low)
+    return out

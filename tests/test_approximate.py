@@ -5,18 +5,33 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pytest
 
+from cancelscope.operators import evaluate
 from cancelscope.plans import analysis
 
 
-def test_approx_auc_close_to_exact(spark, data_root):
-    root = os.path.join(data_root, "sf0.01")
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
+def test_approx_auc_close_to_exact(spark, data_root, size):
+    root = os.path.join(data_root, size)
     exact = analysis.roc_auc_price_score(spark, root).first()
     approx = analysis.approx_roc_auc(spark, root).first()
     assert (approx.n_pos, approx.n_neg) == (exact.n_pos, exact.n_neg)
     assert abs(approx.auc - exact.auc_fixed) <= 0.005
 
 
+@pytest.mark.parametrize("rows", [60, 10_000, 300_000])
+def test_approx_auc_of_separated_and_tied_scores(spark, rows):
+    ids = spark.range(rows)
+    separated = ids.selectExpr("id / 7 AS score", f"CAST(id >= {rows // 20} AS int) AS cancelled")
+    tied = ids.selectExpr("id % 5 AS score", "CAST(id % 3 = 0 OR id % 5 = 4 AS int) AS cancelled")
+    for scored in (separated, tied):
+        exact, approx = evaluate.roc_auc(scored).first(), evaluate.approx_roc_auc(scored).first()
+        assert (approx.n_pos, approx.n_neg) == (exact.n_pos, exact.n_neg)
+        assert abs(approx.auc - exact.auc_fixed) <= 0.005
+    assert evaluate.roc_auc(separated).first().auc_fixed == 1.0
+
+
 def test_approx_quantiles_within_rank_error(spark, data_root):
     root = os.path.join(data_root, "sf0.01")
     prices = analysis._prices(spark, root).toPandas()

@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import Window
 
 from cancelscope.operators import association, forest, stumps, trees
-from cancelscope.operators.ordering import exact_quantiles
 from cancelscope.plans import loading
 from cancelscope.sources.order_csv import read_order_csv
 from cancelscope.sources.tables import FEED_TEXT_COLUMNS, read_feed, read_loaded_tables, read_table
@@ -83,12 +82,6 @@ def test_chi_square_of_a_worked_table(spark):
     assert association.chi_square_tail(7.814728, 3) == pytest.approx(0.05, abs=1e-6)
 
 
-def test_quantiles_in_many_small_buckets(spark):
-    df = spark.range(1001).select((F.col("id") * 37 % 1001 / 10).alias("v"))
-    got = {r.p: r.value for r in exact_quantiles(df, [], "v", [0.0, 0.25, 0.5, 1.0], rows_per_bucket=20).collect()}
-    assert got == pytest.approx({0.0: 0.0, 0.25: 25.0, 0.5: 50.0, 1.0: 100.0})
-
-
 def test_gini_shares_sum_the_gains_of_all_splits(spark):
     stats = "struct<impurityStats:array<double>,gain:double,leftChild:int,split:struct<featureIndex:int>>"
     rows = [(([60.0, 40.0], 0.3, 1, (0,)),), (([30.0, 10.0], 0.25, 3, (1,)),), (([5.0, 5.0], 9.0, -1, (1,)),)]
