@@ -58,7 +58,9 @@ def modelling_rows(spark: SparkSession, root: str, seed: int = 1) -> ModellingRo
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
     levels = encoding.factor_levels(split)
-    return ModellingRows(split, train, test, levels, [table, split])
+    # the split is stored now and holds all columns of the table
+    table.unpersist()
+    return ModellingRows(split, train, test, levels, [split])
 
 
 def encode_model_features(spark: SparkSession, root: str) -> DataFrame:
@@ -73,8 +75,7 @@ def encode_model_features(spark: SparkSession, root: str) -> DataFrame:
 
 def _full_logistic(rows: ModellingRows):
     design = encoding.dummy_design(rows.levels)
-    encoded = rows.persisted(design.apply(rows.train, ("source_row", "cancelled")))
-    return design, encoded
+    return design, design.apply(rows.train, ("source_row", "cancelled"))
 
 
 def fit_logistic_full(spark: SparkSession, root: str) -> DataFrame:
