@@ -47,16 +47,21 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def field_checks(orders: DataFrame) -> DataFrame:
-    """One row of counts: unusable price and quantity (NULL or <= 0), NULL payment and status."""
-    return orders.agg(
+def field_check_counts() -> list[Column]:
+    """The aggregates of :func:`field_checks`, which can also be observed while orders are written."""
+    return [
         F.count_if(F.col("price").isNull() | (F.col("price") <= 0)).cast("bigint").alias("bad_price"),
         F.count_if(F.col("quantity").isNull() | (F.col("quantity") <= 0))
         .cast("bigint")
         .alias("bad_quantity"),
         F.count_if(F.col("payment_method").isNull()).cast("bigint").alias("null_payment_method"),
         F.count_if(F.col("delivery_status").isNull()).cast("bigint").alias("null_delivery_status"),
-    )
+    ]
+
+
+def field_checks(orders: DataFrame) -> DataFrame:
+    """One row of counts: unusable price and quantity (NULL or <= 0), NULL payment and status."""
+    return orders.agg(*field_check_counts())
 
 
 def unexpected_values(

@@ -4,11 +4,20 @@ The build is strict: a cell that does not cast, or an order id on two
 different lines, rejects the whole feed before anything is written.  The
 merge is an upsert: the latest feed line of an order replaces the loaded
 row, new customers and restaurant names are appended.
+
+Both change all their tables at once.  Every load writes its rows aside, under
+a load id of its own, and is published by adding one row to the table ``loads``.
+Readers use views that show the rows of the last published load only, so a load
+that stops halfway changes nothing for them.  Rows of earlier loads stay in the
+tables ``<name>_loads``, in partitions that the owner may drop.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cancelscope.functions.casts import strict_bigint, strict_double
@@ -50,29 +59,74 @@ def fresh_database(spark: SparkSession, name: str) -> str:
     return database
 
 
-def write_tables(tables: dict[str, DataFrame], database: str) -> dict[str, DataFrame]:
-    """Refreshes the tables of a database of the session's catalog and reads them back."""
-    for name, df in tables.items():
-        df.write.mode("overwrite").saveAsTable(f"{database}.{name}")
-    return {name: df.sparkSession.table(f"{database}.{name}") for name, df in tables.items()}
+class Load:
+    """One load into a database of the session's catalog: stage all tables, then publish them.
+
+    ``measured`` has, per staged table, its row count and the checks that were
+    asked for, observed while the rows were written.
+    """
+
+    def __init__(self, spark: SparkSession, database: str) -> None:
+        self.spark, self.database, self.load_id = spark, database, uuid.uuid4().hex
+        self.measured: dict[str, dict[str, int]] = {}
+
+    def stage(self, name: str, df: DataFrame, checks: Sequence[Column] = ()) -> DataFrame:
+        """Writes the rows of one table where readers don't see them yet, and reads them back."""
+        observed = Observation()
+        rows = df.observe(observed, F.count(F.lit(1)).alias("n"), *checks).withColumn("load_id", F.lit(self.load_id))
+        rows.write.mode("append").partitionBy("load_id").saveAsTable(f"{self.database}.{name}_loads")
+        self.measured[name] = observed.get
+        return self.spark.table(f"{self.database}.{name}_loads").where(F.col("load_id") == self.load_id).drop("load_id")
+
+    def publish(self) -> dict[str, DataFrame]:
+        """Shows the staged tables to readers, all by writing one row."""
+        loads = f"{self.database}.loads"
+        number = 1
+        if self.spark.catalog.tableExists(loads):
+            number += self.spark.table(loads).agg(F.max("number")).first()[0]
+        row = self.spark.createDataFrame([(number, self.load_id)], "number int, load_id string")
+        row.coalesce(1).write.mode("append").saveAsTable(loads)
+        for name in self.measured:
+            self._show(name)
+        return {name: self.spark.table(f"{self.database}.{name}") for name in self.measured}
+
+    def _show(self, name: str) -> None:
+        """Creates the view of a table at its first load; a plain table in its place is renamed."""
+        place = f"{self.database}.{name}"
+        if self.spark.catalog.tableExists(place):
+            if self.spark.catalog.getTable(place).tableType == "VIEW":
+                return
+            self.spark.sql(f"ALTER TABLE {place} RENAME TO {place}_before_{self.load_id}")
+        columns = ", ".join(f"`{c}`" for c in self.spark.table(f"{place}_loads").columns if c != "load_id")
+        self.spark.sql(
+            f"CREATE VIEW {place} AS SELECT {columns} FROM {place}_loads WHERE load_id = "
+            f"(SELECT max_by(load_id, struct(number, load_id)) FROM {self.database}.loads)"
+        )
+
 
+def build_database(feed: DataFrame, database: str) -> Load:
+    """Checks the feed and replaces customers, restaurants and orders of ``database``.
 
-def build_database(feed: DataFrame, database: str) -> DataFrame:
-    """Checks the feed, writes customers, restaurants and orders to ``database``
-    (full refresh) and returns (table_name, n).  A refused feed writes nothing."""
+    A refused feed writes nothing.  The returned load has the tables' row counts
+    and the field checks of the orders, without another scan.
+    """
     check_strict_load(feed)
-    restaurants = normalize.build_restaurants(feed)
-    tables = {
-        "customers": normalize.build_customers(feed),
-        "restaurants": restaurants,
-        "orders": normalize.build_orders(feed, restaurants),
-    }
-    return validate.table_counts(write_tables(tables, database))
+    load = Load(feed.sparkSession, database)
+    restaurants = load.stage("restaurants", normalize.build_restaurants(feed))
+    load.stage("customers", normalize.build_customers(feed))
+    load.stage("orders", normalize.build_orders(feed, restaurants), validate.field_check_counts())
+    load.publish()
+    return load
 
 
 def build_order_database(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
-    """Whole strict load of the clean export into ``database`` (a new one if none is named)."""
-    return build_database(read_table(spark, root, "order_export"), database or fresh_database(spark, "orders"))
+    """Whole strict load of the clean export into ``database`` (a new one if none is named).
+
+    Returns (table_name, n), the row count of each table.
+    """
+    load = build_database(read_table(spark, root, "order_export"), database or fresh_database(spark, "orders"))
+    counts = [(name, load.measured[name]["n"]) for name in ("customers", "restaurants", "orders")]
+    return spark.createDataFrame(counts, "table_name string, n bigint")
 
 
 # --------------------------------------------------------------------- merge
@@ -173,16 +227,14 @@ def merge_orders(feed: DataFrame, orders: DataFrame, restaurants: DataFrame) ->
 def merge_feed(feed: DataFrame, tables: dict[str, DataFrame], database: str) -> DataFrame:
     """Writes the merged customers, restaurants and orders to ``database``; returns the orders.
 
-    ``database`` is another one than ``tables`` come from.  Merging the same
-    feed into the result again changes no customer, restaurant or order.
+    ``tables`` may come from ``database`` itself.  Merging the same feed into the
+    result again changes no customer, restaurant or order.
     """
-    restaurants = merged_restaurants(feed, tables["restaurants"])
-    written = write_tables({"restaurants": restaurants}, database)
-    merged = {
-        "customers": merged_customers(feed, tables["customers"]),
-        "orders": merge_orders(feed, tables["orders"], written["restaurants"]),
-    }
-    return write_tables(merged, database)["orders"]
+    load = Load(feed.sparkSession, database)
+    restaurants = load.stage("restaurants", merged_restaurants(feed, tables["restaurants"]))
+    load.stage("customers", merged_customers(feed, tables["customers"]))
+    load.stage("orders", merge_orders(feed, tables["orders"], restaurants))
+    return load.publish()["orders"]
 
 
 def merge_feed_into_tables(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ import pyspark.sql.functions as F
 import pytest
 from pyspark.sql import Window
 
-from cancelscope.operators import association, forest, stumps, trees
+from cancelscope.operators import association, forest, stumps, trees, validate
 from cancelscope.plans import loading
 from cancelscope.sources.order_csv import read_order_csv
 from cancelscope.sources.tables import FEED_TEXT_COLUMNS, read_feed, read_loaded_tables, read_table
@@ -29,6 +29,44 @@ def test_clean_export_loads_and_a_bad_feed_writes_nothing(spark, sf0001):
     assert spark.catalog.listTables("refused_load") == []
 
 
+def test_a_load_that_stops_halfway_leaves_all_old_tables(spark, sf0001, monkeypatch):
+    spark.sql("CREATE DATABASE halfway")
+    lines = read_table(spark, sf0001, "order_export")
+    half = lines.where("source_row % 2 = 0")
+    load = loading.build_database(half, "halfway")
+    names = ("customers", "restaurants", "orders")
+    tables = {n: spark.table(f"halfway.{n}") for n in names}
+    before = {n: _rows(tables[n]) for n in names}
+    counts = validate.table_counts(tables).collect()
+    assert {r.table_name: r.n for r in counts} == {n: load.measured[n]["n"] for n in names}
+    checks = {c: n for c, n in load.measured["orders"].items() if c != "n"}
+    assert checks == validate.field_checks(tables["orders"]).first().asDict()
+
+    stage = loading.Load.stage
+
+    def stopping(self, name, *rest):
+        if name == "orders":
+            raise RuntimeError("stopped after the second table")
+        return stage(self, name, *rest)
+
+    monkeypatch.setattr(loading.Load, "stage", stopping)
+    with pytest.raises(RuntimeError, match="second table"):
+        loading.build_database(lines, "halfway")
+    assert {n: _rows(spark.table(f"halfway.{n}")) for n in names} == before
+    monkeypatch.undo()
+    loading.build_database(lines, "halfway")
+    assert spark.table("halfway.orders").count() == lines.count()
+
+
+def test_a_plain_table_in_the_way_is_kept_under_another_name(spark, sf0001):
+    spark.sql("CREATE DATABASE occupied")
+    spark.range(3).write.saveAsTable("occupied.orders")
+    lines = read_table(spark, sf0001, "order_export")
+    load = loading.build_database(lines, "occupied")
+    assert spark.table("occupied.orders").count() == lines.count()
+    assert spark.table(f"occupied.orders_before_{load.load_id}").count() == 3
+
+
 def test_merge_orphans_no_order_and_merging_again_changes_nothing(spark, sf0001):
     feed, tables = read_feed(spark, sf0001), read_loaded_tables(spark, sf0001)
     for name in ("merged_once", "merged_twice"):
