@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from cancelscope.functions.casts import strict_bigint, strict_double
 from cancelscope.operators import normalize, profile, validate
 from cancelscope.operators.ordering import rank_by_value
-from cancelscope.operators.trees import scratch_dir
+from cancelscope.sources.scratch import scratch_dir
 from cancelscope.sources.tables import read_feed, read_loaded_tables, read_table
 
 

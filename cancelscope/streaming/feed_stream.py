@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from cancelscope.operators.trees import scratch_dir
+from cancelscope.sources.scratch import scratch_dir
 from cancelscope.sources.tables import FEED_TEXT_COLUMNS
 
 FEED_SCHEMA = StructType(
