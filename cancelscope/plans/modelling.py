@@ -223,33 +223,46 @@ def tree_node_summary(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------- forest
 
 FOREST_TREES = 300
-# trees are fully grown, on about this many labelled training rows at most
-FOREST_TRAINING_ROWS = 2_500
 
 
-def _forest(spark: SparkSession, root: str, rows: ModellingRows):
+def _forest(
+    spark: SparkSession, root: str, rows: ModellingRows, shuffle_terms: bool = False, max_rows: int = forest.MAX_TRAINING_ROWS
+):
     raw = features.modelling_base(read_feed(spark, root)).dropDuplicates(["source_row"])
     raw_train = rows.persisted(raw.join(rows.train.select("source_row"), on="source_row", how="left_semi"))
-    completed = features.rough_impute(raw_train)
-    share = min(1.0, FOREST_TRAINING_ROWS / max(1, raw_train.count()))
-    completed = completed.where(F.pmod(F.xxhash64("source_row"), F.lit(1_000_000)) < F.lit(int(1_000_000 * share)))
     design = encoding.index_design(rows.levels)
-    train = rows.persisted(design.apply(completed, TREE_KEEP))
-    per_split = forest.candidate_terms(len(features.NUMERIC_TERMS))
+    train = design.apply(features.rough_impute(raw_train), TREE_KEEP)
     fitted = forest.fit_forest(
-        train, design.names(), rows.levels, n_trees=FOREST_TREES, per_split=per_split
+        train, design.names(), rows.levels, n_trees=FOREST_TREES, max_rows=max_rows,
+        per_split=forest.candidate_terms(len(features.NUMERIC_TERMS)), shuffle_terms=shuffle_terms,
     )
-    test = design.apply(rows.test, TREE_KEEP)
-    return design, fitted, test
+    return design, fitted, design.apply(rows.test, TREE_KEEP)
 
 
 def fit_random_forest(spark: SparkSession, root: str) -> DataFrame:
     """A 300-tree bootstrap forest (two terms per split); one row per tree with its size."""
     with modelling_rows(spark, root) as rows:
         _, fitted, _ = _forest(spark, root, rows)
-    return fitted.leaves.groupBy(F.col("treeID").alias("tree_id")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_leaves"),
-        F.avg("vote").alias("share_cancelled_leaves"),
+    sizes = []
+    for number, tree in enumerate(fitted.trees):
+        votes = tree.value[tree.feature < 0]
+        sizes.append((number, len(votes), float(votes.mean())))
+    return spark.createDataFrame(sizes, "tree_id int, n_leaves bigint, share_cancelled_leaves double")
+
+
+def forest_oob_importance(spark: SparkSession, root: str, max_rows: int = forest.MAX_TRAINING_ROWS) -> DataFrame:
+    """The forest's error and each term's importance, from the training rows that each tree didn't draw.
+
+    ``n_oob`` counts these rows over all trees.  Of more than ``max_rows``
+    training rows a sample of about that size is used.
+    """
+    with modelling_rows(spark, root) as rows:
+        design, fitted, _ = _forest(spark, root, rows, shuffle_terms=True, max_rows=max_rows)
+    found = forest.out_of_bag_importance(fitted)
+    same = (fitted.n_train, int(fitted.out_of_bag.sum()), forest.out_of_bag_error(fitted))
+    return spark.createDataFrame(
+        [(term, *found[name], *same) for term, _, name, _ in design.columns],
+        "term string, accuracy_drop double, std_error double, importance double, n_train bigint, n_oob bigint, oob_error double",
     )
 
 

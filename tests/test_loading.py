@@ -6,7 +6,7 @@ import pyspark.sql.functions as F
 import pytest
 from pyspark.sql import Window
 
-from cancelscope.operators import association, forest, stumps, trees, validate
+from cancelscope.operators import association, stumps, trees, validate
 from cancelscope.plans import loading
 from cancelscope.sources.order_csv import read_order_csv
 from cancelscope.sources.tables import FEED_TEXT_COLUMNS, read_feed, read_loaded_tables, read_table
@@ -120,14 +120,6 @@ def test_chi_square_of_a_worked_table(spark):
     assert association.chi_square_tail(7.814728, 3) == pytest.approx(0.05, abs=1e-6)
 
 
-def test_gini_shares_sum_the_gains_of_all_splits(spark):
-    stats = "struct<impurityStats:array<double>,gain:double,leftChild:int,split:struct<featureIndex:int>>"
-    rows = [(([60.0, 40.0], 0.3, 1, (0,)),), (([30.0, 10.0], 0.25, 3, (1,)),), (([5.0, 5.0], 9.0, -1, (1,)),)]
-    nodes = spark.createDataFrame(rows, f"nodeData {stats}")
-    shares = forest.gini_shares(forest.Forest(None, nodes, None, ["a", "b", "c"], {}, 1))
-    assert shares == pytest.approx({"a": 0.75, "b": 0.25, "c": 0.0})
-
-
 def test_best_split_with_equal_rates_puts_the_first_level_apart(spark):
     rows = [(p, y) for p in "CAB" for y in (0, 1)]
     df = spark.createDataFrame(rows, "payment_method string, cancelled int")
