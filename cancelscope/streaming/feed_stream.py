@@ -18,6 +18,8 @@ FEED_SCHEMA = StructType(
     ]
 )
 FILES_PER_BATCH = 200
+# lines that one task writes of a day of arrival
+LINES_PER_FILE = 500_000
 
 
 def read_feed_stream(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -49,17 +51,19 @@ def store_new_lines(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
     Copies of a line have the same received_at, so each is looked for among the
     lines of its day of arrival only, however late it comes.  That takes no
     state, and a batch that is run again after a stop replaces what it wrote.
+    A day with many lines is written by several tasks.
     """
     spark = batch.sparkSession
     lines = batch.dropDuplicates(["source_row"]).withColumns(
         {"arrived": F.to_date("received_at"), "batch": F.lit(batch_id).cast("bigint")}
     )
     schema = lines.schema
+    days = {r["arrived"]: r["count"] for r in batch.groupBy(F.to_date("received_at").alias("arrived")).count().collect()}
     if batch_id > 0:
-        days = [r["arrived"] for r in batch.select(F.to_date("received_at").alias("arrived")).distinct().collect()]
         earlier = spark.read.schema(schema).parquet(path)
-        earlier = earlier.where(F.col("arrived").isin(days) & (F.col("batch") < batch_id)).select("source_row")
+        earlier = earlier.where(F.col("arrived").isin(list(days)) & (F.col("batch") < batch_id)).select("source_row")
         lines = lines.join(earlier, "source_row", "left_anti")
-    dealt = lines.repartition("arrived").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    parts = 1 + max(days.values(), default=0) // LINES_PER_FILE
+    dealt = lines.repartition("arrived", F.pmod(F.xxhash64("source_row"), F.lit(parts))).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     dealt.partitionBy("batch", "arrived").parquet(path)
     return spark.read.schema(schema).parquet(path).where(F.col("batch") == batch_id)

@@ -11,7 +11,14 @@ from cancelscope.functions.casts import (
     strict_bigint,
     strict_double,
 )
-from cancelscope.streaming.feed_stream import FILES_PER_BATCH, job_folder, read_feed_stream, run_to_end, store_new_lines
+from cancelscope.streaming.feed_stream import (
+    FEED_SCHEMA,
+    FILES_PER_BATCH,
+    job_folder,
+    read_feed_stream,
+    run_to_end,
+    store_new_lines,
+)
 
 
 def landing_verdicts(lines: DataFrame) -> DataFrame:
@@ -59,7 +66,9 @@ def stream_ingest_feed(
     spark: SparkSession, root: str, out: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Typed feed lines landed by the stream, each once (quarantined ones left out)."""
-    lines = spark.read.parquet(f"{land_feed(spark, root, out, files_per_batch)}/lines")
+    # an empty feed leaves no file that says what the columns are
+    schema = landing_verdicts(spark.createDataFrame([], FEED_SCHEMA)).schema
+    lines = spark.read.schema(schema).parquet(f"{land_feed(spark, root, out, files_per_batch)}/lines")
     return lines.where("reason IS NULL").select(*LANDED_COLUMNS)
 
 

@@ -10,7 +10,7 @@ from cancelscope.operators import association, stumps, trees, validate
 from cancelscope.plans import loading
 from cancelscope.sources.order_csv import read_order_csv
 from cancelscope.sources.tables import FEED_TEXT_COLUMNS, read_feed, read_loaded_tables, read_table
-from cancelscope.streaming import city_rates, daily, ingest
+from cancelscope.streaming import city_rates, daily, feed_stream, ingest
 
 
 def _rows(df):
@@ -84,6 +84,29 @@ def test_merge_orphans_no_order_and_merging_again_changes_nothing(spark, sf0001)
         assert _rows(spark.table(f"merged_twice.{n}")) == _rows(once[n])
 
 
+@pytest.mark.parametrize(
+    "job", [ingest.stream_ingest_feed, city_rates.stream_rate_by_city, daily.stream_daily_cancellations]
+)
+def test_stream_of_an_empty_feed_gives_no_rows(spark, sf0001, tmp_path, job):
+    read_feed(spark, sf0001).limit(0).write.parquet(str(tmp_path / "order_feed.parquet"))
+    assert job(spark, str(tmp_path)).collect() == []
+
+
+def test_lines_of_one_busy_day_are_landed_by_several_tasks(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(feed_stream, "LINES_PER_FILE", 300)
+    feed = read_feed(spark, sf0001).withColumn("received_at", F.lit("2024-05-01 10:00:00").cast("timestamp"))
+    feed.coalesce(1).write.parquet(str(tmp_path / "order_feed.parquet"))
+    # else so few lines would be put together again
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        landed = ingest.stream_ingest_feed(spark, str(tmp_path), str(tmp_path / "out"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    expected = ingest.landing_verdicts(feed.dropDuplicates(["source_row"])).where("reason IS NULL")
+    assert _rows(landed) == _rows(expected.select(*ingest.LANDED_COLUMNS))
+    assert len(landed.inputFiles()) > 2
+
+
 @pytest.mark.parametrize(
     "job", [ingest.stream_ingest_feed, city_rates.stream_rate_by_city, daily.stream_daily_cancellations]
 )
