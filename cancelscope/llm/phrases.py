@@ -38,13 +38,15 @@ CLASSES = byte_classes(" \t", breaks=".,;:!?\n\x0b\x0c\r")
 BRANCH_BITS = 6
 # entries of a branch before it bursts, and of a trie before it writes runs
 BURST_ENTRIES = 60_000
-TRIE_ENTRIES = 1_000_000
+TRIE_ENTRIES = 500_000
 # postings of single words that a task keeps before it writes a run
-TERM_POSTINGS = 800_000
+TERM_POSTINGS = 500_000
 # runs are merged in parts of about this many words of text
 PART_WORDS = 1_000_000
 # the bit map has this many bits (16 MB) at most
 MAX_MAP_BITS = 27
+# values of phrase counts that are sent to every task at most; they are larger than plain numbers
+BROADCAST_COUNTS = 1_000_000
 # parts that a language's phrases are dealt to before the best are chosen
 RANK_PARTS = 256
 
@@ -306,7 +308,7 @@ def collocations(
         level = stored(frequent_phrases(rows, size, level, min_count, parts))
         counts = counts.unionByName(level)
     phrases = counts.where(F.size("ids") > 1)
-    known = lookup(counts, F.size("ids") + 2)
+    known = lookup(counts, F.size("ids") + 2, BROADCAST_COUNTS)
     scored = _scored(phrases, known)
     scored = scored.join(_covered(phrases, covered_percent), ["lang", "ids"], "left").where(
         F.expr(f"most IS NULL OR 100 * CAST(most AS decimal(20,0)) < {int(covered_percent)} * CAST(a AS decimal(20,0))")
