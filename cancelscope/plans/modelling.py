@@ -2,8 +2,7 @@
 
 All models train on the exact 70% split of the modelling table (seed 1)
 and are scored on the other 30%.  The modelling table is persisted once per
-job because every fit reads it repeatedly.  Jobs whose result is a small local
-table release what they persisted when they end.
+job because every fit reads it repeatedly, and released when the job ends.
 """
 
 from __future__ import annotations
@@ -119,9 +118,12 @@ def forest_rough_impute(spark: SparkSession, root: str) -> DataFrame:
     feed = read_feed(spark, root)
     base = features.modelling_base(feed).dropDuplicates(["source_row"])
     split = sampling.train_test_split(base, "source_row", 0.7, 1)
-    # read three times (medians, levels, result): computed once, not per pass
+    # read several times for medians and levels: computed once, not per pass
     train = split.where(F.col("split") == "train").drop("split").persist()
-    done = features.rough_impute(train)
+    try:
+        done = features.rough_impute(train)
+    finally:
+        train.unpersist()
     return done.select("source_row", "cancelled", *features.MODEL_TERMS)
 
 
@@ -268,7 +270,8 @@ def forest_oob_importance(spark: SparkSession, root: str, max_rows: int = forest
 
 def forest_votes_by_order(spark: SparkSession, root: str) -> DataFrame:
     """Every tree's vote and the share of votes for cancellation, per test order."""
-    _, fitted, test = _forest(spark, root, modelling_rows(spark, root))
+    with modelling_rows(spark, root) as held:
+        _, fitted, test = _forest(spark, root, held)
     rows = features.modelling_base(read_feed(spark, root)).dropDuplicates(["source_row"])
     total = F.aggregate("votes", F.lit(0), lambda n, vote: n + vote)
     votes = forest.tree_votes(fitted, test, TREE_KEEP)
@@ -331,7 +334,8 @@ def _all_scores(spark: SparkSession, root: str, rows: ModellingRows) -> DataFram
 
 def score_test_orders(spark: SparkSession, root: str) -> DataFrame:
     """Cancellation probability of every test order under the three models."""
-    return _all_scores(spark, root, modelling_rows(spark, root))
+    with modelling_rows(spark, root) as rows:
+        return _all_scores(spark, root, rows)
 
 
 def model_comparison(spark: SparkSession, root: str) -> DataFrame:
