@@ -6,13 +6,13 @@ import os
 
 import pytest
 
-from cancelscope.plans import analysis, feed, loaded, loading
+from cancelscope.plans import analysis, feed, insight, loaded, loading, repairing
 from cancelscope.streaming import city_rates, daily, ingest
 from sqlcheck import assert_same_rows, duckdb_answer
 
 
 def _pairs():
-    for module in (loaded, feed, analysis, ingest, city_rates, daily):
+    for module in (loaded, feed, analysis, insight, repairing, ingest, city_rates, daily):
         for attr in dir(module):
             if not attr.endswith("_SQL") or attr in ("STEMS_SQL", "CANCEL_ONLY_SQL"):
                 continue
