@@ -214,7 +214,7 @@ def _cut_pieces(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
                     bounds = np.concatenate([[0], np.cumsum(sizes)])
                     starts = np.arange(bounds[-1]) + np.repeat(begin - bounds[:-1], sizes)
                     hashes = pa.array(string_hashes(data, starts, length).view(np.int64))
-                    shard = text_key.to_numpy() ^ start
+                    shard = np.frombuffer(b"".join(text_key.to_pylist()), np.int64)[::2] ^ start
                     pieces = pa.nulls(len(begin), pa.binary())
                     strings = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), hashes)
                 else:
@@ -233,7 +233,7 @@ def _cut_pieces(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
     return run
 
 
-def _repeats_in(pieces: dict[bytes, list[tuple[int, int, bool]]], length: int) -> pa.RecordBatch:
+def _repeats_in(pieces: dict[bytes, list[tuple[bytes, int, bool]]], length: int) -> pa.RecordBatch:
     """Spans (text_key, first, last) covered by repeated strings, of pieces and where they lie."""
     parts, starts, size = [], [], 0
     for piece, places in pieces.items():
@@ -254,7 +254,7 @@ def _repeats_in(pieces: dict[bytes, list[tuple[int, int, bool]]], length: int) -
                 lasts.append(start + b + length - 1)
     return pa.RecordBatch.from_arrays(
         [
-            pa.array(keys, pa.int64()), pa.array(firsts, pa.int64()), pa.array(lasts, pa.int64()),
+            pa.array(keys, pa.binary()), pa.array(firsts, pa.int64()), pa.array(lasts, pa.int64()),
             pa.nulls(len(keys), pa.bool_()), pa.nulls(len(keys), pa.list_(pa.int64())),
         ],
         names=["text_key", "first", "last", "copied", "strings"],
@@ -265,7 +265,7 @@ def _search_shard(length: int, shard_bytes: int) -> Callable[[Iterator[pa.Record
     """Searches rows sorted by anchor, some anchors at a time; rows with hashes pass through."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces: dict[bytes, list[tuple[int, int, bool]]] = {}
+        pieces: dict[bytes, list[tuple[bytes, int, bool]]] = {}
         held, current = 0, None
         for batch in batches:
             hashed = batch.filter(pc.is_valid(batch.column("strings")))
@@ -347,19 +347,25 @@ def _merge_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_spans(docs: DataFrame, length: int = LENGTH, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """(text_key, spans) per text with repeated strings, of a table (id, text, text_key).
 
+    ``text_key`` has 16 bytes that tell texts apart.
     ``spans`` are structs (first, last) of byte offsets, ``last`` exclusive,
     in reading order and apart from each other.
     """
     id_type = docs.schema["id"].dataType.simpleString()
     found = stored(
         docs.select("id", "text_key", "text").mapInArrow(
-            _find_anchors(length), f"id {id_type}, text_key bigint, anchors array<bigint>"
+            _find_anchors(length), f"id {id_type}, text_key binary, anchors array<bigint>"
         )
     )
     anchors = found.select("text_key", F.explode("anchors").alias("anchor"))
     most = shard_bytes // (4 * length)
-    repeated = anchors.groupBy("anchor").count().where("count > 1").select("anchor", (F.col("count") > most).alias("many"))
-    wanted = anchors.join(repeated, "anchor").groupBy("text_key").agg(
+    repeated = stored(
+        anchors.groupBy("anchor").count().where("count > 1").select("anchor", (F.col("count") > most).alias("many"))
+    )
+    # crowded anchors are few, as each has many places; looked up apart, none of them fills a task of the join
+    crowded, others = lookup(repeated.where("many")), repeated.where("NOT many")
+    rest = anchors.join(crowded.select("anchor"), "anchor", "left_anti")
+    wanted = anchors.join(crowded, "anchor").unionByName(rest.join(others, "anchor")).groupBy("text_key").agg(
         F.collect_set(F.when(~F.col("many"), F.col("anchor"))).alias("anchors"),
         F.collect_set(F.when(F.col("many"), F.col("anchor"))).alias("crowded"),
     )
@@ -371,14 +377,14 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, shard_bytes: int = SHA
         .select("text_key", "copied", "anchors", "crowded", "text")
         .mapInArrow(
             _cut_pieces(length),
-            "shard bigint, text_key bigint, copied boolean, start bigint, piece binary, strings array<bigint>",
+            "shard bigint, text_key binary, copied boolean, start bigint, piece binary, strings array<bigint>",
         )
     )
     shards = pieces.repartition("shard").sortWithinPartitions("shard")
     searched = stored(
         shards.mapInArrow(
             _search_shard(length, shard_bytes),
-            "text_key bigint, first bigint, last bigint, copied boolean, strings array<bigint>",
+            "text_key binary, first bigint, last bigint, copied boolean, strings array<bigint>",
         )
     )
     spans = searched.where("strings IS NULL").groupBy("text_key").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
@@ -386,7 +392,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, shard_bytes: int = SHA
     if not hashed.isEmpty():
         spans = spans.unionByName(_crowded_spans(hashed, length))
     spans = spans.groupBy("text_key").agg(F.flatten(F.collect_list("spans")).alias("spans"))
-    return spans.mapInArrow(_merge_spans, "text_key bigint, spans array<struct<first:bigint,last:bigint>>")
+    return spans.mapInArrow(_merge_spans, "text_key binary, spans array<struct<first:bigint,last:bigint>>")
 
 
 def _drop_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -430,7 +436,7 @@ def drop_repeated_spans(
         F.struct(*others).alias("row"),
         F.col(doc_id).alias("id"),
         F.coalesce(text, F.lit("")).alias("text"),
-        F.xxhash64(text).alias("text_key"),
+        F.unhex(F.md5(F.coalesce(text, F.lit("")))).alias("text_key"),
     )
     spans = stored(repeated_spans(rows, length, shard_bytes)).withColumnRenamed("text_key", "_key")
     found = rows.join(lookup(spans, 2 * F.size("spans")), F.col("text_key") == F.col("_key"), "left")
