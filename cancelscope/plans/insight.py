@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cancelscope.functions.dates import parse_mdy_date
 from cancelscope.functions.labels import cancel_label
-from cancelscope.operators import features, normalize, places, rate_drivers, retention, versions
+from cancelscope.operators import backtest, features, normalize, places, rate_drivers, retention, versions
 from cancelscope.plans import sqltext as q
 from cancelscope.sources.tables import read_feed, read_table
 
@@ -143,3 +143,8 @@ def cancellation_spike_drivers(spark: SparkSession, root: str) -> DataFrame:
     filled = features.fill_categories(features.time_features(dated), DRIVER_DIMENSIONS)
     orders = filled.withColumn("cancelled", cancel_label("delivery_status", "words"))
     return rate_drivers.monthly_rate_drivers(orders, DRIVER_DIMENSIONS)
+
+
+def backtest_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Would flagging risky orders have paid in each past month, knowing only what came before?"""
+    return backtest.backtest(read_feed(spark, root))
