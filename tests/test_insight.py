@@ -7,9 +7,10 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from cancelscope.operators import places, rate_drivers, retention, validate, versions
+from cancelscope.operators import backtest, places, rate_drivers, retention, validate, versions
 from cancelscope.plans import insight, repairing
 from cancelscope.sources.tables import read_feed, read_loaded_tables
+from cancelscope.streaming.feed_stream import FEED_SCHEMA
 
 
 def test_written_forms_of_a_place_share_one_name(spark):
@@ -109,3 +110,9 @@ def test_repair_moves_orders_and_removes_rows_without_key_or_parent(spark):
     assert load.measured["orders_removed"] == {"n": 5, "repeat": 1, "conflict": 0, "no_parent": 3, "no_key": 1}
     assert load.measured["customers_removed"] == {"n": 3, "repeat": 1, "conflict": 1, "no_key": 1}
     assert sorted(r.restaurant_id for r in spark.table("repaired_small.restaurants").collect()) == [1, 3]
+
+
+def test_an_empty_feed_gives_empty_answers(spark):
+    empty = spark.createDataFrame([], FEED_SCHEMA)
+    assert versions.customer_versions(empty).collect() == []
+    assert backtest.backtest(empty).collect() == []
