@@ -1,15 +1,15 @@
 """Continuously maintained cancellation rate per city over the latest order versions.
 
-A keyed stateful step remembers the latest line of each order id.  When a
-newer line of an order arrives it emits a retraction of the old version
-(-1 order, -label) and the new version (+1, +label); a streaming aggregation
-sums these deltas per city.  Repeated and superseded lines never count
+A stateful step remembers the latest line of each order id.  When a newer line
+of an order arrives it emits a retraction of the old version (-1 order, -label)
+and the new version (+1, +label); a streaming aggregation sums these deltas per city.  Repeated and superseded lines never count
 twice, and the state is checkpointed, so a restart resumes exactly.
 """
 
 from __future__ import annotations
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -20,54 +20,72 @@ from cancelscope.streaming.feed_stream import FILES_PER_BATCH, job_folder, read_
 DELTA_SCHEMA = "city string, d_orders long, d_cancelled long"
 # keeps the state of all orders on disk rather than in executor memory
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-STATE_SCHEMA = "ts long, source_row long, city string, has_city boolean, label long"
+# orders share a state by the hash of their id, so that a call handles many orders
+ORDER_GROUPS = 1024
+STATE_SCHEMA = "orders binary"
+VERSION_COLUMNS = ["order_id", "ts", "source_row", "city", "label"]
 
 
 def latest_version_deltas():
-    """The stateful function: per order id, retract the stored version when a newer
-    line arrives and emit the newest one.  Built in a closure so that it ships to
+    """The stateful function: per group of orders, retract stored versions when newer
+    lines arrive and emit the newest ones.  Built in a closure so that it ships to
     Python workers by value.
 
     Versions superseded within one micro-batch would add and retract each other,
-    so only the net change is emitted: at most one retraction and one addition
-    per order and batch.  Each arriving chunk is reduced to its latest line with
-    a vectorized sort, so an order with very many lines keeps only one line in
-    memory."""
+    so only the net change is emitted, summed per city.  Each arriving chunk is
+    reduced to the latest line of each order, so an order with very many lines
+    keeps only one line in memory."""
+
+    schema = pa.schema(
+        [("order_id", pa.string()), ("ts", pa.int64()), ("source_row", pa.int64()), ("city", pa.string()), ("label", pa.int64())]
+    )
+
+    def latest(lines):
+        return lines.sort_values(["order_id", "ts", "source_row"], kind="stable").drop_duplicates("order_id", keep="last")
 
     def step(key, batches, state):
-        stored = None
+        stored = pd.DataFrame(columns=VERSION_COLUMNS)
         if state.exists:
-            ts, sr, city, has_city, label = state.get
-            stored = (int(ts), int(sr), city if has_city else None, int(label))
-        best = stored
+            stored = pa.ipc.open_stream(state.get[0]).read_pandas()
+        fresh = None
         for pdf in batches:
-            if pdf.empty:
-                continue
-            top = pdf.sort_values(["ts", "source_row"], kind="stable").iloc[-1]
-            city = None if pd.isna(top["city"]) else top["city"]
-            line = (int(top["ts"]), int(top["source_row"]), city, int(top["label"]))
-            if best is None or line[:2] > best[:2]:
-                best = line
-        out = []
-        if best is not None and best is not stored:
-            if stored is not None:
-                out.append((stored[2], -1, -stored[3]))
-            out.append((best[2], 1, best[3]))
-            state.update((best[0], best[1], best[2] or "", best[2] is not None, best[3]))
-        yield pd.DataFrame(out, columns=["city", "d_orders", "d_cancelled"])
+            if not pdf.empty:
+                lines = pdf[VERSION_COLUMNS]
+                fresh = latest(lines if fresh is None else pd.concat([fresh, lines]))
+        out = pd.DataFrame(columns=["city", "d_orders", "d_cancelled"])
+        if fresh is not None:
+            # a stored version comes last among equals and stays
+            both = fresh.assign(new=True)
+            if len(stored):
+                both = latest(pd.concat([both, stored.assign(new=False)]))
+            added = both[both["new"]]
+            retracted = stored[stored["order_id"].isin(added["order_id"])]
+            if len(added):
+                changes = pd.concat([added.assign(n=1), retracted.assign(n=-1)]) if len(retracted) else added.assign(n=1)
+                changes = changes.assign(c=changes["n"] * changes["label"])
+                sums = changes.groupby("city", dropna=False)[["n", "c"]].sum().reset_index()
+                out = sums.set_axis(["city", "d_orders", "d_cancelled"], axis=1)
+                out["city"] = out["city"].astype(object).where(out["city"].notna(), None)
+                table = pa.Table.from_pandas(both[VERSION_COLUMNS], schema, preserve_index=False)
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, schema) as writer:
+                    writer.write_table(table)
+                state.update((sink.getvalue().to_pybytes(),))
+        yield out
 
     return step
 
 
 def city_rate_stream(lines: DataFrame) -> DataFrame:
     keyed = lines.where(F.col("order_id").isNotNull() & (F.col("order_id") != "")).select(
+        F.pmod(F.xxhash64("order_id"), F.lit(ORDER_GROUPS)).alias("orders"),
         "order_id",
         F.unix_micros("received_at").alias("ts"),
         "source_row",
         "city",
         cancel_label("delivery_status", "words").cast("long").alias("label"),
     )
-    deltas = keyed.groupBy("order_id").applyInPandasWithState(
+    deltas = keyed.groupBy("orders").applyInPandasWithState(
         latest_version_deltas(), DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
     return deltas.groupBy("city").agg(
