@@ -56,3 +56,7 @@ def test_three_models_score_every_test_order(spark, sf0001):
     assert set(counts) == {"logistic", "tree", "forest"} and len(set(counts.values())) == 1
     assert scores.where("score IS NULL OR score < 0 OR score > 1").count() == 0
     scores.unpersist()
+
+
+def test_votes_do_not_read_the_feed_again(spark, sf0001):
+    assert modelling.forest_votes_by_order(spark, sf0001).inputFiles() == []
