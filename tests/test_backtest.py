@@ -48,3 +48,14 @@ def test_later_lines_change_no_earlier_score(spark, sf0001):
         {tuple(r) for r in backtest.backtest(f).where("month <= '2023-06-01'").select(columns).collect()} for f in (early, feed)
     )
     assert part and part <= whole
+
+
+def test_copies_count_once_and_newer_lines_replace_older(spark, sf0001):
+    # made up for the test: one order with two versions, the first of them twice, and one with a single line
+    line = read_feed(spark, sf0001).limit(1)
+    made = [("a", 5, "2024-01-10", "Delivered"), ("a", 5, "2024-01-10", "Delivered"), ("a", 3, "2024-03-02", "Cancelled"), ("b", 9, "2024-01-11", "Failed")]
+    values = spark.createDataFrame(made, "order_id string, source_row bigint, received_at string, delivery_status string")
+    values = values.withColumn("received_at", F.col("received_at").cast("timestamp"))
+    feed = line.drop(*values.columns).crossJoin(values)
+    found = backtest.order_lines(feed).select("order_id", "source_row", F.col("until").cast("string"), "is_first", "outcome").collect()
+    assert sorted(map(tuple, found)) == [("a", 3, None, True, 1), ("a", 5, "2024-04-01", False, 1), ("b", 9, None, True, 1)]
