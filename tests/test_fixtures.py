@@ -212,3 +212,16 @@ def test_restaurant_numbering_edges(spark):
     assert got == [(10, "A"), (11, "B"), (12, "C")]
     no_names = spark.createDataFrame([(1, None), (2, None)], "source_row bigint, restaurant_name string")
     assert normalize.build_restaurants(no_names).collect() == []
+
+
+def test_split_cuts_the_hash_order_and_moves_no_rows(spark, capsys):
+    df = spark.range(1000).withColumnRenamed("id", "source_row")
+    split = sampling.train_test_split(df, "source_row", 0.7, 1)
+    ordered = df.orderBy(sampling.seeded_hash("source_row", "split:1:"), "source_row").collect()
+    train = {r.source_row for r in split.where("split = 'train'").collect()}
+    assert train == {r.source_row for r in ordered[:700]} and split.count() == 1000
+    split.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    # the cut falls between copies of one key
+    copies = df.where("source_row < 33").crossJoin(spark.range(3)).drop("id")
+    assert sampling.train_test_split(copies, "source_row", 0.5, 1).where("split = 'train'").count() == 49
